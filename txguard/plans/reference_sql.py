@@ -310,3 +310,181 @@ ORACLE_SQL = {
     "target_correlation": TARGET_CORRELATION_SQL,
     "amount_box_stats": AMOUNT_BOX_STATS_SQL,
 }
+
+# ---------------------------------------------------------------- hold-out scores
+
+_G = "model, candidate, split"
+
+APPLY_THRESHOLD_SQL = ("SELECT row_key, model, candidate, CASE WHEN p >= 0.5 THEN 1 ELSE 0 END AS is_fraud "
+                       "FROM holdout_scores")
+
+RISK_LEVEL_SQL = ("SELECT row_key, model, candidate, round_even(p, 4) AS fraud_probability, "
+                  "CASE WHEN p >= 0.75 THEN 'High' WHEN p >= 0.4 THEN 'Medium' ELSE 'Low' END AS risk_level "
+                  "FROM holdout_scores")
+
+
+def _cm(source: str, groups: str, t: str) -> str:
+    return (f"SELECT {groups}, count(*) FILTER (WHERE isFraud = 0 AND NOT p >= {t}) AS tn, "
+            f"count(*) FILTER (WHERE isFraud = 0 AND p >= {t}) AS fp, "
+            f"count(*) FILTER (WHERE isFraud = 1 AND NOT p >= {t}) AS fn, "
+            f"count(*) FILTER (WHERE isFraud = 1 AND p >= {t}) AS tp FROM {source} GROUP BY {groups}")
+
+
+def _div(a: str, b: str) -> str:
+    return f"coalesce(CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0), 0.0)"
+
+
+def _metrics(src: str, keep: str, r: bool = True) -> str:
+    prec, rec = _div("tp", "tp + fp"), _div("tp", "tp + fn")
+    f1 = _div(f"2.0 * {prec} * {rec}", f"{prec} + {rec}")
+
+    def rd(x):
+        return f"round_even({x}, 4)" if r else x
+    return (f"SELECT {keep}, {rd(_div('tp + tn', 'tn + fp + fn + tp'))} AS accuracy, {rd(prec)} AS precision, "
+            f"{rd(rec)} AS recall, {rd(f1)} AS f1_score FROM {src}")
+
+
+CONFUSION_MATRIX_SQL = _cm("holdout_scores", _G, "0.5")
+
+BINARY_METRICS_SQL = f"WITH cm AS ({_cm('holdout_scores', _G, '0.5')}) " + _metrics("cm", _G)
+
+_P0, _R0 = _div("tn", "tn + fn"), _div("tn", "tn + fp")
+_P1, _R1 = _div("tp", "tp + fp"), _div("tp", "tp + fn")
+_F0, _F1 = _div(f"2.0 * {_P0} * {_R0}", f"{_P0} + {_R0}"), _div(f"2.0 * {_P1} * {_R1}", f"{_P1} + {_R1}")
+_N0, _N1, _N = "(tn + fp)", "(fn + tp)", "(tn + fp + fn + tp)"
+_ACC = _div("tp + tn", _N)
+
+CLASSIFICATION_REPORT_SQL = f"""WITH cm AS ({_cm('holdout_scores', _G, '0.5')})
+SELECT {_G}, '0' AS entry, {_P0} AS precision, {_R0} AS recall, {_F0} AS f1_score, CAST({_N0} AS BIGINT) AS support FROM cm
+UNION ALL SELECT {_G}, '1', {_P1}, {_R1}, {_F1}, CAST({_N1} AS BIGINT) FROM cm
+UNION ALL SELECT {_G}, 'accuracy', {_ACC}, {_ACC}, {_ACC}, CAST({_N} AS BIGINT) FROM cm
+UNION ALL SELECT {_G}, 'macro avg', ({_P0} + {_P1}) / 2, ({_R0} + {_R1}) / 2, ({_F0} + {_F1}) / 2, CAST({_N} AS BIGINT) FROM cm
+UNION ALL SELECT {_G}, 'weighted avg', {_div(f'{_P0} * {_N0} + {_P1} * {_N1}', _N)}, {_div(f'{_R0} * {_N0} + {_R1} * {_N1}', _N)},
+  {_div(f'{_F0} * {_N0} + {_F1} * {_N1}', _N)}, CAST({_N} AS BIGINT) FROM cm"""
+
+
+def _auc(source: str, groups: str) -> str:
+    return f"""(WITH c AS (SELECT {groups}, p, count(*) FILTER (WHERE isFraud = 1) AS pos,
+                      count(*) FILTER (WHERE isFraud = 0) AS neg FROM {source} GROUP BY {groups}, p),
+       s AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY {groups} ORDER BY p
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c)
+  SELECT {groups}, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+         THEN sum(pos * (below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS roc_auc
+  FROM s GROUP BY {groups})"""
+
+
+ROC_AUC_SQL = "SELECT * FROM " + _auc("holdout_scores", _G)
+
+ROC_CURVE_SQL = f"""WITH c AS (SELECT {_G}, p, count(*) FILTER (WHERE isFraud = 1) AS pos,
+                  count(*) FILTER (WHERE isFraud = 0) AS neg FROM holdout_scores GROUP BY {_G}, p),
+s AS (SELECT *, sum(pos) OVER (PARTITION BY {_G} ORDER BY p DESC) AS pos_at_or_above,
+             sum(neg) OVER (PARTITION BY {_G} ORDER BY p DESC) AS neg_at_or_above,
+             sum(pos) OVER (PARTITION BY {_G}) AS P, sum(neg) OVER (PARTITION BY {_G}) AS N FROM c)
+SELECT {_G}, p AS threshold, CASE WHEN N > 0 THEN neg_at_or_above / N END AS fpr,
+       CASE WHEN P > 0 THEN pos_at_or_above / P END AS tpr FROM s"""
+
+
+def _grid(n: int, lo: float, hi: float) -> str:
+    return (f"(SELECT CAST(i AS INTEGER) AS point, CAST({lo!r} AS DOUBLE) + CAST(i AS DOUBLE) * "
+            f"((CAST({hi!r} AS DOUBLE) - CAST({lo!r} AS DOUBLE)) / CAST({n - 1} AS DOUBLE)) AS threshold "
+            f"FROM range(0, {n}) r(i))")
+
+
+def _sweep(source: str, n: int, lo: float, hi: float) -> str:
+    return f"""(SELECT {_G}, point, threshold,
+         count(*) FILTER (WHERE (p >= threshold AND isFraud = 1) OR (NOT p >= threshold AND isFraud = 0)) AS correct,
+         count(*) AS rows,
+         CAST(count(*) FILTER (WHERE (p >= threshold AND isFraud = 1) OR (NOT p >= threshold AND isFraud = 0)) AS DOUBLE)
+           / count(*) AS accuracy
+  FROM {source} JOIN {_grid(n, lo, hi)} g ON true GROUP BY {_G}, point, threshold)"""
+
+
+THRESHOLD_SWEEP_SQL = "SELECT * FROM " + _sweep("holdout_scores", 181, 0.05, 0.95)
+
+_VAL = "(SELECT * FROM holdout_scores WHERE split = 'validation')"
+
+
+def _best_in_band(source: str) -> str:
+    return f"""(SELECT model, candidate, threshold, accuracy, in_band FROM (
+  SELECT *, CAST(accuracy BETWEEN 0.7 AND 0.9 AS INTEGER) AS in_band,
+         row_number() OVER (PARTITION BY model, candidate
+                            ORDER BY (accuracy BETWEEN 0.7 AND 0.9) DESC, accuracy DESC, threshold) AS rn
+  FROM {_sweep(source, 181, 0.05, 0.95)} s) WHERE rn = 1)"""
+
+
+def _near_target(source: str) -> str:
+    return f"""(SELECT model, candidate, threshold, accuracy, in_band FROM (
+  SELECT *, CAST(accuracy BETWEEN 0.7 AND 0.9 AS INTEGER) AS in_band,
+         row_number() OVER (PARTITION BY model, candidate
+                            ORDER BY (accuracy BETWEEN 0.7 AND 0.9) DESC,
+                                     CASE WHEN accuracy BETWEEN 0.7 AND 0.9 THEN abs(accuracy - 0.8) ELSE -accuracy END,
+                                     threshold) AS rn
+  FROM {_sweep(source, 199, 0.01, 0.99)} s) WHERE rn = 1)"""
+
+
+THRESHOLD_BEST_IN_BAND_SQL = "SELECT * FROM " + _best_in_band(_VAL)
+THRESHOLD_NEAR_TARGET_SQL = "SELECT * FROM " + _near_target(_VAL)
+
+_TEST = "(SELECT * FROM holdout_scores WHERE split = 'test')"
+
+
+def _at_threshold(chosen: str, split: str) -> str:
+    src = (f"(SELECT h.*, c.threshold AS t FROM holdout_scores h JOIN {chosen} c USING (model, candidate) "
+           f"WHERE h.split = '{split}')")
+    return _cm(src, "model, candidate", "t")
+
+
+EVALUATE_MODELS_SQL = f"""WITH ch AS {_best_in_band(_VAL)},
+cm AS ({_at_threshold('ch', 'test')}),
+m AS ({_metrics('cm', 'model, candidate, tn, fp, fn, tp')}),
+a AS (SELECT model, candidate, round_even(roc_auc, 4) AS roc_auc FROM {_auc(_TEST, 'model, candidate')})
+SELECT model, candidate, ch.threshold, m.accuracy, precision, recall, f1_score, roc_auc, tn, fp, fn, tp
+FROM ch LEFT JOIN m USING (model, candidate) LEFT JOIN a USING (model, candidate)"""
+
+METRICS_LONG_SQL = f"""WITH e AS ({EVALUATE_MODELS_SQL})
+SELECT model, candidate, metric, score FROM e
+UNPIVOT (score FOR metric IN (accuracy, precision, recall, f1_score, roc_auc))"""
+
+CHOOSE_CANDIDATE_SQL = f"""WITH nt AS {_near_target(_VAL)},
+cm AS ({_at_threshold('nt', 'validation')}),
+m AS ({_metrics('cm', 'model, candidate')}),
+c AS (SELECT model, candidate, nt.threshold, m.accuracy, CAST(m.accuracy BETWEEN 0.7 AND 0.9 AS INTEGER) AS in_band,
+             row_number() OVER (PARTITION BY model ORDER BY (m.accuracy BETWEEN 0.7 AND 0.9) DESC,
+                                abs(m.accuracy - 0.8), candidate) AS rn
+      FROM nt JOIN m USING (model, candidate))
+SELECT model, candidate, threshold, accuracy, in_band FROM c WHERE rn = 1"""
+
+MODEL_LEADERBOARD_SQL = f"""WITH ch AS ({CHOOSE_CANDIDATE_SQL}),
+cm AS ({_at_threshold('ch', 'test')}),
+m AS ({_metrics('cm', 'model, candidate')}),
+a AS (SELECT model, candidate, round_even(roc_auc, 4) AS roc_auc FROM {_auc(_TEST, 'model, candidate')}),
+b AS (SELECT model, candidate, m.accuracy, precision, recall, f1_score, roc_auc, ch.threshold
+      FROM ch LEFT JOIN m USING (model, candidate) LEFT JOIN a USING (model, candidate))
+SELECT *, CAST(row_number() OVER (ORDER BY accuracy DESC, model) AS INTEGER) AS rank,
+       CAST(row_number() OVER (ORDER BY accuracy DESC, model) = 1 AS INTEGER) AS deployed FROM b"""
+
+MODEL_STATUS_TABLE_SQL = f"""WITH b AS ({MODEL_LEADERBOARD_SQL})
+SELECT model,
+  array_to_string(list_transform(string_split(model, '_'), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS display_name,
+  printf('%.2f%%', accuracy * 100.0) AS accuracy_text, printf('%.2f%%', precision * 100.0) AS precision_text,
+  printf('%.2f%%', recall * 100.0) AS recall_text, printf('%.3f', f1_score) AS f1_text,
+  printf('%.2f%%', roc_auc * 100.0) AS roc_auc_text,
+  CASE WHEN deployed = 1 THEN 'Deployed' ELSE 'Benchmarked' END AS status FROM b"""
+
+ORACLE_SQL.update({
+    "apply_threshold": APPLY_THRESHOLD_SQL,
+    "risk_level": RISK_LEVEL_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "binary_metrics": BINARY_METRICS_SQL,
+    "classification_report": CLASSIFICATION_REPORT_SQL,
+    "roc_auc": ROC_AUC_SQL,
+    "roc_curve": ROC_CURVE_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "threshold_best_in_band": THRESHOLD_BEST_IN_BAND_SQL,
+    "threshold_near_target": THRESHOLD_NEAR_TARGET_SQL,
+    "evaluate_models": EVALUATE_MODELS_SQL,
+    "metrics_long": METRICS_LONG_SQL,
+    "choose_candidate": CHOOSE_CANDIDATE_SQL,
+    "model_leaderboard": MODEL_LEADERBOARD_SQL,
+    "model_status_table": MODEL_STATUS_TABLE_SQL,
+})
