@@ -4,10 +4,10 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
-from txguard.plans import evaluation, exploration
+from txguard.plans import datasets, evaluation, exploration
 from txguard.plans.reference_sql import ORACLE_SQL
 
-MODULES = [exploration, evaluation]
+MODULES = [exploration, evaluation, datasets]
 
 
 def job(name):

@@ -19,20 +19,44 @@ from txguard.functions.hashing import hash_bucket
 RANK_BUCKET_BITS = 18
 
 
+def rank_within(df: DataFrame, strata: list[str], order_cols: list, range_expr: Column,
+                rank_col: str = "rank", quotas: DataFrame | None = None,
+                limit: int | None = None) -> DataFrame:
+    """Adds the 1-based rank of each row within its stratum by ``order_cols``.
+
+    ``range_expr`` must not decrease along the order; rows are ranked inside
+    their range after a small per-range table gives the range's offset.
+    With ``limit`` (or a ``quotas`` table of (strata..., quota)) only ranges
+    that can hold a rank up to the limit are kept, so later rows are never
+    shuffled into the ranking windows.
+    """
+    ranged = df.withColumn("_rg", range_expr)
+    totals = ranged.groupBy(*strata, "_rg").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*strata).orderBy("_rg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*strata, "_rg", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    if limit is not None:
+        # At most ``limit`` ranges start before rank ``limit``: a bounded broadcast.
+        offsets = F.broadcast(offsets.where(F.col("_off") < F.lit(int(limit))))
+    if quotas is not None:
+        # ``quotas`` holds one row per stratum.
+        offsets = offsets.join(F.broadcast(quotas), strata).where(F.col("_off") < F.col("quota")).drop("quota")
+    joined = ranged.join(offsets, [*strata, "_rg"])
+    within = Window.partitionBy(*strata, "_rg").orderBy(*order_cols)
+    return joined.withColumn(rank_col, F.col("_off") + F.row_number().over(within)).drop("_rg", "_off")
+
+
 def exact_rank(df: DataFrame, strata: list[str], order_key: Column, tiebreak: str,
-               rank_col: str = "rank", bucket_bits: int = RANK_BUCKET_BITS) -> DataFrame:
-    """Adds the 1-based rank of each row within its stratum by (order_key, tiebreak).
+               rank_col: str = "rank", bucket_bits: int = RANK_BUCKET_BITS,
+               quotas: DataFrame | None = None, limit: int | None = None) -> DataFrame:
+    """Rank within stratum by a signed 64-bit hash, ties broken by ``tiebreak``.
 
-    ``order_key`` must be a signed 64-bit hash; its top ``bucket_bits`` bits
-    pick the range. Ranks are the same whatever the partitioning.
+    The hash's top ``bucket_bits`` bits pick the range, so ranges fill evenly
+    and ranks are the same whatever the partitioning.
     """
-    keyed = df.withColumn("_ok", order_key).withColumn("_bk", hash_bucket(F.col("_ok"), bucket_bits))
-    totals = keyed.groupBy(*strata, "_bk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*strata).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*strata, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = keyed.join(offsets, [*strata, "_bk"])
-    within = Window.partitionBy(*strata, "_bk").orderBy("_ok", tiebreak)
-    return joined.withColumn(rank_col, F.col("_off") + F.row_number().over(within)).drop("_ok", "_bk", "_off")
+    keyed = df.withColumn("_ok", order_key)
+    out = rank_within(keyed, strata, [F.col("_ok"), F.col(tiebreak)], hash_bucket(F.col("_ok"), bucket_bits),
+                      rank_col, quotas, limit)
+    return out.drop("_ok")
 
 
 def score_range(p: Column, ranges: int = 4096) -> Column:

@@ -488,3 +488,74 @@ ORACLE_SQL.update({
     "model_leaderboard": MODEL_LEADERBOARD_SQL,
     "model_status_table": MODEL_STATUS_TABLE_SQL,
 })
+
+# ---------------------------------------------------------------- export files and datasets
+
+_COMPLETE = ("(SELECT file_name FROM txn_files WHERE file_name LIKE '%.csv' AND contains(file_name, '-part-') "
+             "AND size_bytes >= 125829120)")
+
+DISCOVER_PARTS_SQL = """SELECT file_name, size_bytes,
+  CAST(row_number() OVER (ORDER BY file_name) AS INTEGER) AS part_order
+FROM txn_files WHERE file_name LIKE '%.csv' AND contains(file_name, '-part-') AND size_bytes >= 125829120"""
+
+_LINES = (_typed(extra=", source_file").replace(" FROM txn_rows", f" FROM txn_rows WHERE source_file IN {_COMPLETE}"))
+
+INGEST_TXN_EXPORTS_SQL = f"""WITH t AS ({_LINES}),
+f AS (SELECT min(row_key) AS row_key FROM t GROUP BY source_file, {_BIZ})
+SELECT t.row_key, source_file, {_BIZ},
+  CASE WHEN t.row_key NOT IN (SELECT row_key FROM f) THEN 'duplicate'
+       WHEN NOT coalesce(amount >= 0, false) THEN 'amount'
+       WHEN NOT coalesce(step BETWEEN 0 AND 744, false) THEN 'step'
+       WHEN NOT coalesce(isFraud IN (0, 1), false) THEN 'label' END AS reject_reason
+FROM t"""
+
+REGISTRY_FROM_RAW_SQL = f"""WITH l AS (SELECT * FROM txn_rows WHERE source_file IN {_COMPLETE} AND ({_num('isFraud')}) = 0)
+SELECT DISTINCT 'orig' AS role, nameOrig AS name FROM l WHERE nameOrig IS NOT NULL
+UNION SELECT DISTINCT 'dest', nameDest FROM l WHERE nameDest IS NOT NULL"""
+
+BALANCE_REPORT_SQL = f"""WITH k AS (SELECT * FROM ({INGEST_TXN_EXPORTS_SQL}) i WHERE reject_reason IS NULL),
+c AS (SELECT count(*) FILTER (WHERE isFraud = 1) AS fraud_available,
+             count(*) FILTER (WHERE isFraud = 0) AS legit_available FROM k),
+files AS (SELECT file_name FROM {_COMPLETE} cf),
+pf AS (SELECT file_name, (SELECT count(*) FROM k WHERE isFraud = 0 AND source_file = file_name) AS lf FROM files),
+tgt AS (SELECT least(legit_available, fraud_available) AS t, legit_available AS l FROM c),
+q AS (SELECT sum(least(lf, CAST(round_even(CAST(t AS DOUBLE) * lf / nullif(l, 0), 0) AS BIGINT))) AS qs FROM pf, tgt),
+reg AS (SELECT count(DISTINCT nameOrig) FILTER (WHERE isFraud = 0) AS registry_orig,
+               count(DISTINCT nameDest) FILTER (WHERE isFraud = 0) AS registry_dest FROM k)
+SELECT fraud_available, legit_available, fraud_available AS fraud_selected,
+  CAST(least(t, coalesce(qs, 0)) AS BIGINT) AS legit_selected,
+  CAST(fraud_available + least(t, coalesce(qs, 0)) AS BIGINT) AS total_selected,
+  '50/50' AS ratio_text, (SELECT list(file_name ORDER BY file_name) FROM files) AS files_used,
+  registry_orig, registry_dest
+FROM c, tgt, q, reg"""
+
+HEAD_ROWS_SQL = """SELECT row_key, position, source_file, line_no FROM (
+  SELECT row_key, row_number() OVER (ORDER BY source_file, line_no, row_key) AS position, source_file, line_no
+  FROM txn_rows) WHERE position <= 200000"""
+
+REGISTRY_STORE_SQL = "SELECT DISTINCT role, name FROM prior_registry WHERE name IS NOT NULL"
+
+REFRESH_ACCOUNT_REGISTRY_SQL = f"""WITH {CLEAN_CTE}, n AS ({_REG_BUILD}),
+p AS (SELECT DISTINCT role, name FROM prior_registry)
+SELECT role, name, CASE WHEN p.role IS NULL THEN 1 ELSE 0 END AS is_new
+FROM n FULL JOIN p USING (role, name)"""
+
+_SCALED = ["step", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
+           "balance_change_orig", "balance_change_dest", "orig_balance_error", "dest_balance_error",
+           "abs_orig_balance_error", "abs_dest_balance_error", "amount_log", "amount_ratio_orig",
+           "amount_ratio_dest", "hour_of_day", "day_of_simulation"]
+
+STANDARD_SCALE_SQL = f"""WITH {CLEAN_CTE}, {FEATURES_CTE},
+s AS (SELECT {", ".join(f"avg({c}) AS m_{c}, coalesce(nullif(stddev_pop({c}), 0), 1.0) AS s_{c}" for c in _SCALED)} FROM feats)
+SELECT row_key, {", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in _SCALED)} FROM feats, s"""
+
+ORACLE_SQL.update({
+    "discover_parts": DISCOVER_PARTS_SQL,
+    "ingest_txn_exports": INGEST_TXN_EXPORTS_SQL,
+    "registry_from_raw": REGISTRY_FROM_RAW_SQL,
+    "balance_report": BALANCE_REPORT_SQL,
+    "head_rows": HEAD_ROWS_SQL,
+    "registry_store": REGISTRY_STORE_SQL,
+    "refresh_account_registry": REFRESH_ACCOUNT_REGISTRY_SQL,
+    "standard_scale": STANDARD_SCALE_SQL,
+})
