@@ -177,7 +177,7 @@ def deployment_dir(spark: SparkSession, data_dir: str) -> str:
 def deployed_bundle(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> bundles.Bundle:
     """The bundle at ``bundle_dir``, else the fast-training winner (trained if absent)."""
     path = bundle_dir or deployment_dir(spark, data_dir)
-    if not exports.table_exists(spark, f"{path}/manifest"):
+    if not exports.table_exists(spark, f"{path}/manifest", "json"):
         train_fast_candidates(spark, data_dir)
     return bundles.load_bundle(spark, path)
 
@@ -219,7 +219,7 @@ def reevaluate_saved_models(spark: SparkSession, data_dir: str, train_dir: str |
     """Reloads each saved family bundle and recomputes its test metrics at its threshold,
     beside the recorded ones."""
     out = train_dir or workspace.job_dir(spark, "train_fast", datasets._stable_id(data_dir, False))
-    if not exports.table_exists(spark, f"{out}/deployed/manifest"):
+    if not exports.table_exists(spark, f"{out}/deployed/manifest", "json"):
         train_fast_candidates(spark, data_dir, out_dir=out)
     recorded = spark.read.option("header", True).option("inferSchema", True).csv(
         f"{out}/reports/model_comparison_latest")

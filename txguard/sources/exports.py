@@ -118,10 +118,10 @@ def read_ingested(spark: SparkSession, out_dir: str, names: list[str]) -> DataFr
     return out
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored Parquet table is present at ``path``."""
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether a stored table of format ``fmt`` is present at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(fmt).load(path).schema
         return True
     except AnalysisException:
         return False
