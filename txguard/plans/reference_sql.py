@@ -379,9 +379,10 @@ ROC_CURVE_SQL = f"""WITH c AS (SELECT {_G}, p, count(*) FILTER (WHERE isFraud =
                   count(*) FILTER (WHERE isFraud = 0) AS neg FROM holdout_scores GROUP BY {_G}, p),
 s AS (SELECT *, sum(pos) OVER (PARTITION BY {_G} ORDER BY p DESC) AS pos_at_or_above,
              sum(neg) OVER (PARTITION BY {_G} ORDER BY p DESC) AS neg_at_or_above,
-             sum(pos) OVER (PARTITION BY {_G}) AS P, sum(neg) OVER (PARTITION BY {_G}) AS N FROM c)
-SELECT {_G}, p AS threshold, CASE WHEN N > 0 THEN neg_at_or_above / N END AS fpr,
-       CASE WHEN P > 0 THEN pos_at_or_above / P END AS tpr FROM s"""
+             sum(pos) OVER (PARTITION BY {_G}) AS total_pos, sum(neg) OVER (PARTITION BY {_G}) AS total_neg
+      FROM c)
+SELECT {_G}, p AS threshold, CASE WHEN total_neg > 0 THEN neg_at_or_above / total_neg END AS fpr,
+       CASE WHEN total_pos > 0 THEN pos_at_or_above / total_pos END AS tpr FROM s"""
 
 
 def _grid(n: int, lo: float, hi: float) -> str:
