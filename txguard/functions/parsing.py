@@ -16,6 +16,10 @@ _EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 # optional exponent. Words such as NaN or inf do not match.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
+# The same number between optional edge white space, captured as group 1, so
+# one regular expression both trims and validates a value.
+_PADDED_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
 
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,8 +32,8 @@ def trim_ws(c) -> Column:
 
 def parse_number(c) -> Column:
     """Trimmed text to double; anything that is not a plain number is NULL."""
-    t = trim_ws(col_of(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    number = F.regexp_extract(col_of(c), _PADDED_NUMBER, 1)
+    return F.nullif(number, F.lit("")).try_cast("double")
 
 
 def whole_int(x: Column) -> Column:
