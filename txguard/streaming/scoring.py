@@ -1,12 +1,12 @@
 """Scoring the request log as a stream, exactly once per request.
 
-The log is read with the file stream source. Redelivered request ids are
-dropped by a watermarked de-duplication on (request_id, received_at): a
-redelivery is an identical row, and requests arriving up to the watermark
-delay behind the newest seen time are still scored. Each micro-batch is
-parsed, routed and scored with a bundle loaded once when the job starts, and
-its scored and rejected rows are written to two sinks under a folder named by
-the batch id, replacing any earlier attempt of the same batch. With the
+The log is read with the file stream source. Each micro-batch drops copies of
+a request id within itself and then every id already written by an earlier
+batch (an anti-join against the sinks), so a redelivered request is skipped
+however late it arrives, and no request is dropped for being late. Each batch
+is parsed, routed and scored with a bundle loaded once when the job starts,
+and its scored and rejected rows are written to two sinks under a folder named
+by the batch id, replacing any earlier attempt of the same batch. With the
 query's checkpoint this makes a restart resume without lost or repeated rows.
 """
 
@@ -24,26 +24,45 @@ REQUEST_SCHEMA = StructType([
     StructField("channel", StringType()), StructField("body", StringType())])
 
 
+SINKS = ("scored", "rejected")
+
+
+def ids_written_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    """Request ids in the output of batches before ``batch_id`` (every request
+    leaves at least one scored or rejected row); None before the first write."""
+    parts = [spark.read.parquet(f"{out_dir}/{sink}").where(F.col("batch") < batch_id).select("request_id")
+             for sink in SINKS if table_exists(spark, f"{out_dir}/{sink}")]
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
 def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, b: bundles.Bundle,
-                         late_delay: str = "7 hours", files_per_batch: int = 1, available_now: bool = True):
+                         files_per_batch: int = 1, available_now: bool = True):
     """Starts the streaming scorer over the request files at ``source``; returns the query."""
     stream = (spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source).select("request_id", "received_at", "channel", "body"))
-    unique = stream.withWatermark("received_at", late_delay).dropDuplicatesWithinWatermark(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = rq.request_records(batch)
+        fresh = batch
+        seen = ids_written_before(batch.sparkSession, out_dir, batch_id)
+        if seen is not None:
+            fresh = fresh.join(seen, "request_id", "left_anti")
+        records = rq.request_records(fresh)
         scored, rejected = score_records(records, b)
         scored.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/scored/batch={batch_id}")
         rejected.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
 
-    writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = [spark.read.parquet(f"{out_dir}/{sink}") for sink in ("scored", "rejected")
+    parts = [spark.read.parquet(f"{out_dir}/{sink}") for sink in SINKS
              if table_exists(spark, f"{out_dir}/{sink}")]
     if not parts:
         return spark.createDataFrame([], "request_id bigint, position int, transaction_type string, amount double, "
