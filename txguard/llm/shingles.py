@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_BLOCK = 1 << 21
+_BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -64,9 +64,15 @@ def _blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
-def shingle_sets(texts: list[str | None], width: int, separators: np.ndarray = WHITE_SPACE,
-                 short: bool = True) -> Iterator[np.ndarray]:
-    """The sorted distinct ``width``-word shingles of each text, A-Z lower-cased.
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def shingles(texts: list[str | None], width: int, separators: np.ndarray = WHITE_SPACE,
+             short: bool = True) -> Iterator[np.ndarray]:
+    """The ``width``-word shingles of each text in order, A-Z lower-cased.
 
     With ``short``, a text of fewer words has its whole word sequence as its one
     shingle; without, none. A text without words, or null, has none.
@@ -80,7 +86,7 @@ def shingle_sets(texts: list[str | None], width: int, separators: np.ndarray = W
             grams = mix(grams + words[k: len(words) - width + 1 + k]) if len(grams) else grams
         for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             if hi - lo >= width:
-                yield np.unique(grams[lo: hi - width + 1])
+                yield grams[lo: hi - width + 1]
             elif hi > lo and short:
                 whole = np.array([hi - lo], dtype=np.uint64)
                 for k in range(lo, hi):
@@ -88,3 +94,9 @@ def shingle_sets(texts: list[str | None], width: int, separators: np.ndarray = W
                 yield whole
             else:
                 yield np.empty(0, dtype=np.uint64)
+
+
+def shingle_sets(texts: list[str | None], width: int, separators: np.ndarray = WHITE_SPACE,
+                 short: bool = True) -> Iterator[np.ndarray]:
+    """As ``shingles``, each text's sorted and distinct."""
+    return map(distinct, shingles(texts, width, separators, short))

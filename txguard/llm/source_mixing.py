@@ -112,6 +112,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
         (F.col("_start") == 0).alias("on_target"))
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed as ``mix_sources`` does by default, and stored in that order."""
+    return mix_sources(docs).repartitionByRange("position").sortWithinPartitions("position")
+
+
 def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix whose sources weigh the square root of their size."""
     return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source"))
