@@ -12,9 +12,15 @@ from txguard.llm.decontamination import drop_leaked
 from txguard.llm.exact_dedup import drop_copies
 from txguard.llm.jaccard_join import drop_near_copies
 from txguard.llm.source_mixing import mix_documents
+from txguard.llm.toxicity import drop_toxic, labelled_texts
 from txguard.sources.workspace import job_dir
 
 
+def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that a model learned from the labels table doesn't find toxic."""
+    return drop_toxic(docs, labelled_texts(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+
+
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     return drop_copies(docs)
@@ -36,6 +42,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("toxicity", remove_toxic),
     ("exact_dedup", remove_exact_copies),
     ("near_dedup", remove_near_copies),
     ("decontamination", remove_benchmark_leaks),

@@ -25,7 +25,7 @@ BLOCK = 32
 #: Slots in a period of the timetable, at least; weights are rounded to its parts.
 PERIOD = 1000
 #: Each source's rows are ranked in two to this power ranges at once.
-RANGE_BITS = 14
+RANGE_BITS = 12
 
 
 def timetable(shares: Mapping[str | None, int]) -> list[str | None]:
