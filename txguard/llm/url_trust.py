@@ -89,7 +89,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     parted = pages.select("page_id", "html", host.alias("host"), path.alias("path"))
     sizes = materialize(parted.groupBy("host").agg(F.count(F.lit(1)).alias("pages")))
     own = materialize(sizes.join(_host_rules(sizes, rules), "host", "left").select("host", "pages", "rules"))
-    first = F.expr("filter(rules, r -> startswith(path, r.start))[0]")
+    first = F.expr("get(filter(rules, r -> startswith(path, r.start)), 0)")
     ruled = parted.join(own, "host").withColumn("_first", first)
 
     def share(verdict: str) -> Column:
