@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txguard.llm.blocks import Opener, cut_groups, link_groups
 from txguard.llm.components import components
 from txguard.llm.key_filter import filter_of, with_hit
 from txguard.llm.shingles import shingle_sets
@@ -122,10 +123,7 @@ def _groups(hits: DataFrame, percent: int) -> DataFrame:
     home = materialize(home)
     up = home.select(F.col("id").alias("to"), F.col("to").alias("home"))
     home = home.join(up, "to").select("id", "n", "home")
-    sized = with_group(home, ["home"], "id", tokens=(F.sum("n"), "sum"))
-    blocks = F.ceil(F.col("tokens") / BLOCK_TOKENS)
-    return materialize(sized.select("id", "n", "home", F.pmod(F.xxhash64("id"), blocks).alias("block"),
-                                    (blocks > 1).alias("cut")))
+    return materialize(cut_groups(home, BLOCK_TOKENS))
 
 
 def _asks(hits: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -143,78 +141,37 @@ def _asks(hits: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         "id", "n", F.col("to_home").alias("home"), F.col("to_block").alias("block"))
 
 
-def _opener(percent: int):
-    """Finds the links of one block: between its members, and of the sets that ask."""
-    def links(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy(zero_copy_only=False)
-        lead = table["lead"].to_numpy(zero_copy_only=False)
-        ids, raw = table["id"].to_numpy(), table["tokens"]
-        seen: set[int] = set()
-        members = []
-        for i in np.flatnonzero(~asks).tolist():
-            if ids[i] not in seen:
-                seen.add(ids[i])
-                members.append(i)
-        sets = [np.frombuffer(raw[i].as_py(), dtype=np.uint64) for i in members]
+def _opener(percent: int) -> Opener:
+    """Holds sets against the members of a block, with the union of their tokens."""
+    def open_sets(raw: list[bytes]):
+        sets = [np.frombuffer(r, dtype=np.uint64) for r in raw]
         union, column = np.unique(np.concatenate(sets), return_inverse=True)
         size = np.array([len(s) for s in sets])
         start = np.cumsum(size) - size
-        own = ids[members]
-        label = np.full(len(members), -1)
         marks = np.zeros(len(union), dtype=np.int32)
 
-        def linked(columns: np.ndarray, n: int, among: np.ndarray) -> np.ndarray:
+        def compare(columns: np.ndarray, n: int, among: np.ndarray) -> np.ndarray:
             marks[columns] = 1
-            if len(among) * 4 > len(members):
+            if len(among) * 4 > len(sets):
                 shared = np.add.reduceat(marks[column], start)[among]
             else:
                 shared = np.array([marks[column[start[j]: start[j] + size[j]]].sum() for j in among.tolist()])
             marks[columns] = 0
             return among[100 * shared >= percent * (n + size[among] - shared)]
 
-        rest = np.arange(len(members))
-        while len(rest):  # a component at a time; only unvisited members are compared
-            root, front, rest = rest[0], [rest[0]], rest[1:]
-            label[root] = root
-            while front and len(rest):
-                i = front.pop()
-                found = linked(column[start[i]: start[i] + size[i]], size[i], rest)
-                if len(found):
-                    label[found] = root
-                    front += found.tolist()
-                    rest = rest[label[rest] < 0]
-        pairs = list(zip(own.tolist(), own[label].tolist(), strict=True))
-        leads = {label[j] for j, i in enumerate(members) if lead[i]}
-        alone = [bool(leads) and label[j] not in leads for j in range(len(members))]
-        every = np.arange(len(members))
-        for i in dict.fromkeys(np.flatnonzero(asks).tolist()):
-            tokens = np.frombuffer(raw[i].as_py(), dtype=np.uint64)
+        def linked(i: int, among: np.ndarray) -> np.ndarray:
+            return compare(column[start[i]: start[i] + size[i]], size[i], among)
+
+        def asked(content: bytes) -> np.ndarray:
+            tokens = np.frombuffer(content, dtype=np.uint64)
             at = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
             at = at[union[at] == tokens]
             if 100 * len(at) < percent * len(tokens):
-                continue  # the group's token union covers too little of this set
-            found = np.unique(label[linked(at, len(tokens), every)])
-            pairs += [(int(ids[i]), int(own[j])) for j in found.tolist()]
-        alone += [False] * (len(pairs) - len(alone))
-        a, b = zip(*pairs, strict=True)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "alone": pa.array(alone)})
-    return links
-
-
-def _open(groups: DataFrame, asks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) in the blocks of ``groups``, and of ``asks`` with them."""
-    # The sets that ask for one block are dealt to as many copies of it as bound a task.
-    crowd = with_group(asks, ["home", "block"], "id", crowd=(F.sum("n"), "sum"))
-    copies = F.ceil(F.col("crowd") / BLOCK_TOKENS)
-    dealt = crowd.select("id", "home", "block", F.pmod(F.xxhash64("id"), copies).alias("copy"),
-                         F.lit(True).alias("asks"), F.lit(False).alias("lead"))
-    times = crowd.groupBy("home", "block").agg(F.max(copies).alias("copies"))
-    members = groups.join(times, ["home", "block"], "left").select(
-        "id", "home", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("copies", F.lit(1)) - 1)).alias("copy"),
-        F.lit(False).alias("asks"), "lead")
-    rows = members.unionByName(dealt).join(sets, "id")
-    return rows.groupBy("home", "block", "copy").applyInArrow(
-        _opener(percent), "a long, b long, alone boolean")
+                return at[:0]  # the union covers too little of this set: the group stays closed
+            return compare(at, len(tokens), np.arange(len(sets)))
+
+        return linked, asked
+    return open_sets
 
 
 def similar_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -230,26 +187,13 @@ def similar_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     groups = _groups(hits, percent)
     asks = materialize(_asks(hits, groups, percent))
 
-    asked = asks.select("home", "block").distinct().withColumn("asked", F.lit(True))
-    crowds = with_group(groups, ["home", "block"], "id", size=(F.count("id"), "sum"))
-    opened = crowds.join(asked, ["home", "block"], "left").where("size > 1 OR cut OR asked")
-    leader = groups.where("cut").groupBy("home").agg(F.min(F.struct("id", "n")).alias("first"))
-    extra = groups.where("cut").select("home", "block").distinct().join(leader, "home").select(
-        F.col("first")["id"].alias("id"), F.col("first")["n"].alias("n"), "home", "block", F.lit(True).alias("lead"))
-    blocks = materialize(opened.select("id", "n", "home", "block", F.lit(False).alias("lead")).unionByName(extra))
-
-    needed = materialize(filter_of(blocks.select("id").unionByName(asks.select("id")), "id"))
     one = signed.groupBy("id").agg(F.min("doc_id").alias("one"))
-    sets = materialize(with_hit(_sets(texts, width), "id", needed).where("hit").drop("hit")
-                       .join(one, "id").where(F.col("doc_id").eqNullSafe(F.col("one"))).select("id", "tokens"))
-    links = materialize(_open(blocks, asks, sets, percent))
-    edges = links.select("a", "b")
-    alone = links.where("alone").select(F.col("a").alias("id")).join(groups.where("cut"), "id")
-    if not alone.isEmpty():
-        others = groups.where("cut").select("home", F.col("block").alias("to")).distinct()
-        again = alone.join(others, "home").where("to != block").select("id", "n", "home", F.col("to").alias("block"))
-        edges = edges.unionByName(_open(blocks, again, sets, percent).select("a", "b"))
 
+    def contents(ids: DataFrame) -> DataFrame:
+        sets = with_hit(_sets(texts, width), "id", materialize(filter_of(ids, "id"))).where("hit")
+        return sets.join(one, "id").where(F.col("doc_id").eqNullSafe(F.col("one"))).select("id", F.col("tokens").alias("content"))
+
+    edges = link_groups(groups, asks, contents, _opener(percent), BLOCK_TOKENS)
     roots = components(edges)
     ids = signed.where("id IS NOT NULL").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
     named = ids.join(roots, ids["id"] == roots["node"], "left").select(
