@@ -32,8 +32,7 @@ def test_distances_equal_the_full_table(most):
     for _ in range(150):
         one = "".join(pick.choices("abü", k=pick.randint(4, 40)))
         others = [_edited(pick, one, pick.randint(0, 5)) for _ in range(12)]
-        got = within_edits(code(one), [code(o) for o in others], most)
-        assert got.tolist() == [_distance(one, o) <= most for o in others]
+        assert [within_edits(code(one), code(o), most) for o in others] == [_distance(one, o) <= most for o in others]
 
 
 @pytest.mark.parametrize("block", [1 << 21, 400])

@@ -5,8 +5,7 @@ This is a segment-partition edit join. Two lines repeat each other if at most
 segment more than that, so one of them must stand unchanged in any near copy, close
 to its old place. Segments are indexed by their hash with the length of their line;
 a line then probes for those of lines as long as it or up to ``EDITS`` shorter.
-Lines that meet are verified with a banded bit-parallel edit distance, one line
-against many at a time.
+Lines that meet are verified with a banded bit-parallel edit distance.
 
 Equal lines count once. A bit table of fixed size says which probes can hit at all;
 only these are shuffled, and only lines that meet others are read again. When the
@@ -196,61 +195,57 @@ def _line_texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(read, "id long, content binary").groupBy("id").agg(F.first("content").alias("content"))
 
 
-def within_edits(one: np.ndarray, others: list[np.ndarray], most: int = EDITS) -> np.ndarray:
-    """Whether each of ``others`` is within ``most`` edits of ``one``; all are arrays of characters.
+def _core(one: np.ndarray, other: np.ndarray) -> tuple[list[int], list[int]]:
+    """Both lines without what they have in common at the beginning and at the end."""
+    n = min(len(one), len(other))
+    differ = one[:n] != other[:n]
+    first = int(differ.argmax()) if differ.any() else n
+    differ = one[len(one) - n + first:][::-1] != other[len(other) - n + first:][::-1]
+    last = int(differ.argmax()) if differ.any() else n - first
+    return one[first: len(one) - last].tolist(), other[first: len(other) - last].tolist()
 
-    Each distance is worked out in a band around the diagonal, whose cells are the
-    top bits of one machine word a line; all lines take a step at once.
+
+def within_edits(one: np.ndarray, other: np.ndarray, most: int = EDITS) -> bool:
+    """Whether two lines, arrays of characters, are within ``most`` edits of each other.
+
+    The distance is worked out in a band around the diagonal, whose cells are the top
+    bits of one word, and given up once it can't come down to ``most`` again.
     """
-    near = np.array([abs(len(o) - len(one)) <= most for o in others], dtype=bool)
-    at = np.flatnonzero(near)
-    if not len(at):
-        return near
-    size = np.array([len(others[i]) for i in at])
-    text = np.zeros((size.max(), len(at)), dtype=np.uint32)
-    for k, i in enumerate(at.tolist()):
-        text[: size[k], k] = others[i]
-    pattern = np.concatenate([np.zeros(most, np.uint32), one, np.zeros(2 * most + 1, np.uint32)])
-    real = np.concatenate([np.zeros(most, bool), np.ones(len(one), bool), np.zeros(2 * most + 1, bool)])
-    top, u = np.uint64(1) << np.uint64(63), np.uint64
-    plus = np.full(len(at), (2**64 - 1) ^ (2 ** (63 - most) - 1), dtype=u)
-    minus = np.zeros(len(at), dtype=u)
-    distance = np.full(len(at), most)
-    alive = np.arange(len(at))
-    result = np.zeros(len(at), dtype=bool)
-    for j in range(len(text)):
-        match = np.zeros(len(alive), dtype=u)
-        for k in range(2 * most + 1):  # the band's cell k above its lowest one
-            if real[j + 2 * most - k]:
-                match |= np.where(text[j, alive] == pattern[j + 2 * most - k], top >> u(k), u(0))
-        zero = (((match & plus) + plus) ^ plus) | match | minus
-        right = minus | ~(zero | plus)
+    if abs(len(one) - len(other)) > most:
+        return False
+    pattern, text = _core(one, other)
+    if max(len(pattern), len(text)) <= most:
+        return True
+    if len(pattern) < len(text):
+        pattern, text = text, pattern
+    size, full = len(pattern), (1 << 64) - 1
+    plus, minus, distance = full ^ ((1 << (63 - most)) - 1), 0, most
+    for j, letter in enumerate(text):
+        match = 0
+        for row in range(max(0, j - most), min(size, j + most + 1)):
+            if pattern[row] == letter:
+                match |= 1 << (63 - (j + most - row))
+        zero = ((((match & plus) + plus) & full) ^ plus) | match | minus
+        right = minus | (full & ~(zero | plus))
         left = zero & plus
-        low = len(one) - most - j  # rows of the band's lowest cell before the last
-        if low > 0:
-            distance = distance + ((zero & top) == 0)
+        if j < size - most:
+            distance += not zero >> 63
         else:
-            last = top >> u(1 - low)
-            distance = distance + ((right & last) > 0) - ((left & last) > 0)
-        plus = left | ~((zero >> u(1)) | right)
-        minus = (zero >> u(1)) & right
-        ended = size[alive] == j + 1
-        result[alive[ended]] = distance[ended] <= most
-        stay = ~ended & (distance <= 3 * most)
-        if not stay.all():
-            alive, plus, minus, distance = alive[stay], plus[stay], minus[stay], distance[stay]
-            if not len(alive):
-                break
-    near[at] = result
-    return near
+            last = 1 << (62 - (j - size + most))
+            distance += bool(right & last) - bool(left & last)
+        if distance > 3 * most:
+            return False
+        plus = left | (full & ~((zero >> 1) | right))
+        minus = (zero >> 1) & right
+    return distance <= most
 
 
 def _opener() -> Opener:
     def open_lines(raw: list[bytes]):
         lines = [np.frombuffer(r, dtype=np.uint32) for r in raw]
-        every = np.arange(len(lines))
-        linked = lambda i, among: among[within_edits(lines[i], [lines[j] for j in among.tolist()])]
-        return linked, lambda content: every[within_edits(np.frombuffer(content, dtype=np.uint32), lines)]
+        near = lambda line, among: np.array([j for j in among if within_edits(line, lines[j])], dtype=np.int64)
+        return (lambda i, among: near(lines[i], among.tolist()),
+                lambda content: near(np.frombuffer(content, dtype=np.uint32), range(len(lines))))
     return open_lines
 
 
