@@ -219,7 +219,7 @@ def refresh_account_registry(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or workspace.job_dir(spark, "registry_refresh")
     prior = tables.prior_registry(spark, data_dir)
     merged = registry.registry_merge(prior, registry.registry_build(_clean(spark, data_dir)))
-    merged.write.mode("overwrite").partitionBy("role").parquet(f"{out}/registry")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("role").parquet(f"{out}/registry")
     stored = spark.read.parquet(f"{out}/registry").select("role", "name", "is_new")
     audit = registry.registry_audit(stored.select("role", "name"))
     if audit.where(F.col("ready") == 0).count() > 0 and stored.limit(1).count() > 0:

@@ -36,7 +36,7 @@ def split_dataset(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
             dataset, report, reg = build_training_dataset(kept, files, 1.0, seed)
             dataset.write.mode("overwrite").parquet(f"{out}/dataset")
             report.coalesce(1).write.mode("overwrite").json(f"{out}/balance_report")
-            reg.write.mode("overwrite").partitionBy("role").parquet(f"{out}/registry")
+            reg.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("role").parquet(f"{out}/registry")
             ds = spark.read.parquet(f"{out}/dataset")
     else:
         ds = datasets.cached_dataset(spark, data_dir, seed=seed)
@@ -105,7 +105,7 @@ def _write_training_outputs(spark: SparkSession, out: str, board: DataFrame, sco
     cm = selection.metrics_at(scores, cands, "test").select("model", "candidate", "tn", "fp", "fn", "tp")
     sizes = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
                                        F.sum("isFraud").cast("bigint").alias("fraud"))
-    report = board.join(cm, ["model", "candidate"], "left").select(
+    report = board.drop("tn", "fp", "fn", "tp").join(cm, ["model", "candidate"], "left").select(
         "model", "candidate", "threshold", "accuracy", "precision", "recall", "f1_score", "roc_auc",
         F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"))
     report.coalesce(1).write.mode("overwrite").json(f"{out}/reports/training_report")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def store_registry(registry: DataFrame, path: str) -> None:
     (registry.select("role", "name").where(F.col("name").isNotNull()).distinct()
-     .write.mode("overwrite").partitionBy("role").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("role").parquet(path))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
