@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from txguard.llm.blocks import Opener, cut_groups, link_groups
 from txguard.llm.components import components
+from txguard.llm.key_filter import filter_of, with_hit
 from txguard.llm.shingles import mix
 from txguard.llm.spread import with_group
 from txguard.sources.workspace import materialize
@@ -35,8 +36,8 @@ EDITS = 2
 SHORTEST = 20
 #: Characters of lines in a block, about: bounds what a task holds.
 BLOCK_CHARS = 1 << 21
-#: Slots of the bit tables.
-SLOTS = 1 << 27
+#: Slots of the bit tables. A hash sets two, named by its lowest bits and the next ones.
+SLOT_BITS = 28
 _BATCH = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
@@ -128,17 +129,20 @@ def _probes(text: _Text) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _bits(keys: DataFrame, column: str) -> np.ndarray:
     """A bit table of the values of a column of hashes."""
-    slot = F.col(column).bitwiseAND(F.lit(SLOTS - 1))
-    words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(SLOTS // 64, dtype=np.uint64)
+    slots = [F.shiftrightunsigned(column, by).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)) for by in (0, SLOT_BITS)]
+    words = keys.select(F.explode(F.array(*slots)).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+    table = np.zeros((1 << SLOT_BITS) // 64, dtype=np.uint64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
 
 def _has(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    slot = values & np.uint64(SLOTS - 1)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+    found = np.ones(len(values), dtype=np.uint64)
+    for by in (0, SLOT_BITS):
+        slot = (values >> np.uint64(by)) & np.uint64((1 << SLOT_BITS) - 1)
+        found &= bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))
+    return found > 0
 
 
 def _ids(text: _Text) -> np.ndarray:
@@ -253,9 +257,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """A row for each line of ``docs`` (doc_id, text) that repeats an earlier one: doc_id, ``row`` (the
     text's hash), ``line`` (its number from 0), and keep_id and keep_line, where the first one stands."""
     lines = materialize(_occurrences(docs))
-    own = lines.select("id", "n", F.explode("keys").alias("home"))
-    found = _found_probes(docs, _bits(own, "home"))
-    met = with_group(own.unionByName(found).distinct(), ["home"], "id", lines=(F.count("id"), "sum")).where("lines > 1")
+    unique = materialize(lines.groupBy("id").agg(F.first("n").alias("n"), F.first("keys").alias("keys")))
+    own = unique.select("id", "n", F.explode("keys").alias("home"))
+    found = materialize(_found_probes(docs, _bits(own, "home")).distinct())
+    every = own.unionByName(found)
+    # Most keys stand in one line only: those are left out before whole rows are shuffled.
+    shared = materialize(filter_of(every.groupBy("home").count().where("count > 1"), "home"))
+    met = with_group(with_hit(every, "home", shared).where("hit").drop("hit"), ["home"], "id",
+                     lines=(F.count("id"), "sum")).where("lines > 1")
     groups = materialize(cut_groups(materialize(met.select("id", "n", "home")), BLOCK_CHARS))
     edges = link_groups(groups, groups.select("id", "n", "home", "block").limit(0),
                         lambda ids: _line_texts(docs, _bits(ids, "id")), _opener(), BLOCK_CHARS)
