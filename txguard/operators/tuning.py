@@ -72,9 +72,21 @@ FIXED_CANDIDATES = {
     ],
 }
 
+# Training rows that the leaf sizes of the fixed candidates were chosen for.
+FIXED_CANDIDATE_ROWS = 3174
+
 SCORE_COLUMNS = ["row_key", "model", "candidate", "split", "isFraud", "p"]
 
 
+def fixed_candidates(family: str, rows: int) -> list[dict]:
+    """The family's fixed settings, with leaf sizes as the same share of ``rows`` training rows."""
+    def sized(params: dict) -> dict:
+        leaf = params.get("min_samples_leaf")
+        return params if leaf is None else params | {
+            "min_samples_leaf": max(1, round(leaf * rows / FIXED_CANDIDATE_ROWS))}
+    return [sized(p) for p in FIXED_CANDIDATES[family]]
+
+
 def grid_settings(grid: dict) -> list[dict]:
     keys = list(grid)
     return [dict(zip(keys, values)) for values in itertools.product(*[grid[k] for k in keys])]

@@ -10,39 +10,64 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from txguard.operators import cleaning, evaluation, features, models, registry, sampling, selection, tuning
 from txguard.plans import datasets
-from txguard.schema import BASE_FEATURES, DEFAULT_SEED, FULL_FEATURES, MODEL_FAMILIES
+from txguard.operators.training_data import build_training_dataset
+from txguard.schema import BASE_FEATURES, DEFAULT_SEED, FULL_FEATURES, MODEL_FAMILIES, REGISTRY_FLAGS
 from txguard.sources import bundle as bundles
 from txguard.sources import exports, tables, workspace
+from txguard.sources.registry_store import read_registry, store_registry
 
 
 def feature_list(use_registry: bool) -> list[str]:
     return FULL_FEATURES if use_registry else BASE_FEATURES
 
 
+def _first_file_dir(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> str:
+    """The folder of the dataset of the first complete export file, built and stored if absent."""
+    files = exports.complete_file_names(tables.txn_files(spark, data_dir))[:1]
+    out = workspace.job_dir(spark, "training_dataset_first", datasets._stable_id(data_dir, files, seed))
+    if not exports.table_exists(spark, f"{out}/dataset"):
+        kept, _ = datasets._kept(spark, data_dir)
+        kept = workspace.materialize(kept.where(F.col("source_file").isin(files)))
+        dataset, report, reg = build_training_dataset(kept, files, 1.0, seed)
+        store_registry(reg, f"{out}/registry")
+        report.coalesce(1).write.mode("overwrite").json(f"{out}/balance_report")
+        dataset.write.mode("overwrite").parquet(f"{out}/dataset")
+    return out
+
+
 def split_dataset(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                   first_file_only: bool = False) -> DataFrame:
     if first_file_only:
-        files = exports.complete_file_names(tables.txn_files(spark, data_dir))[:1]
-        out = workspace.job_dir(spark, "training_dataset_first", datasets._stable_id(data_dir, files, seed))
-        if exports.table_exists(spark, f"{out}/dataset"):
-            ds = spark.read.parquet(f"{out}/dataset")
-        else:
-            kept, _ = datasets._kept(spark, data_dir)
-            kept = workspace.materialize(kept.where(F.col("source_file").isin(files)))
-            from txguard.operators.training_data import build_training_dataset
-            dataset, report, reg = build_training_dataset(kept, files, 1.0, seed)
-            dataset.write.mode("overwrite").parquet(f"{out}/dataset")
-            report.coalesce(1).write.mode("overwrite").json(f"{out}/balance_report")
-            reg.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("role").parquet(f"{out}/registry")
-            ds = spark.read.parquet(f"{out}/dataset")
+        ds = spark.read.parquet(f"{_first_file_dir(spark, data_dir, seed)}/dataset")
     else:
         ds = datasets.cached_dataset(spark, data_dir, seed=seed)
     return workspace.materialize(sampling.stratified_split(ds, seed))
 
 
+def flags_from_fit_rows(lines: DataFrame, split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split`` with registry flags that know no validation or test row, and the registry behind them.
+
+    A legitimate fit row doesn't vouch for itself: its accounts are known only if another
+    such row has them. Otherwise the flags would give the labels of the fit rows away.
+    """
+    lines = lines.select("row_key", "isFraud", "nameOrig", "nameDest")
+    held = split.where(F.col("split") != "fit").select("row_key")
+    legit = lines.where(F.col("isFraud") == 0).join(held, "row_key", "left_anti")
+    uses = workspace.materialize(registry.registry_entries(legit).groupBy("role", "name").count())
+    rows = workspace.materialize(lines.join(split.select("row_key", "split"), "row_key"))
+    own = ((F.col("split") == "fit") & (F.col("isFraud") == 0)).cast("int")
+    for (column, role), flag in zip(registry.ROLE_OF.items(), REGISTRY_FLAGS, strict=True):
+        known = uses.where(F.col("role") == role).select(F.col("name").alias("_name"), F.col("count").alias("_uses"))
+        rows = rows.join(known, F.col(column) == F.col("_name"), "left").withColumn(
+            flag, (F.coalesce("_uses", F.lit(0)) > own).cast("int")).drop("_name", "_uses")
+    flagged = split.drop(*REGISTRY_FLAGS).join(rows.select("row_key", *REGISTRY_FLAGS), "row_key")
+    return workspace.materialize(flagged), uses.select("role", "name")
+
+
 def _train_one(spark: SparkSession, data_dir: str, family: str, params: dict, use_registry: bool) -> DataFrame:
     split = split_dataset(spark, data_dir)
     model = models.fit_model(split.where(F.col("split") != "test"), models.Setting(family, params),
@@ -81,24 +106,25 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, n_estimators: int =
     return _train_one(spark, data_dir, "boosted_trees", params, use_registry)
 
 
-def _fixed_candidates() -> list[tuple[str, int, dict]]:
+def _fixed_candidates(split: DataFrame) -> list[tuple[str, int, dict]]:
+    rows = split.where(F.col("split") != "test").count()
     return [(family, i + 1, params) for family in MODEL_FAMILIES
-            for i, params in enumerate(tuning.FIXED_CANDIDATES[family])]
+            for i, params in enumerate(tuning.fixed_candidates(family, rows))]
 
 
 def fit_tune_refit(spark: SparkSession, data_dir: str, use_registry: bool = False) -> DataFrame:
     """Every fixed candidate: threshold near 80% on validation, rounded test metrics."""
     split = split_dataset(spark, data_dir)
-    scores, _ = tuning.fit_tune_refit(split, _fixed_candidates(), feature_list(use_registry))
+    scores, _ = tuning.fit_tune_refit(split, _fixed_candidates(split), feature_list(use_registry))
     scores = workspace.materialize(scores)
     res = tuning.candidate_results(scores, "near_target")
     return res.select("model", "candidate", "threshold", "accuracy", "precision", "recall", "f1_score", "roc_auc")
 
 
-def _write_training_outputs(spark: SparkSession, out: str, board: DataFrame, scores: DataFrame,
-                            refits: dict, chosen: dict, split: DataFrame, features_used: list[str],
+def _write_training_outputs(spark: SparkSession, out: str, deployed: str, board: DataFrame, scores: DataFrame,
+                            refits: dict, split: DataFrame, features_used: list[str],
                             use_registry: bool, reg: DataFrame, settings: dict) -> None:
-    """Metrics table, training report with confusion matrices, and bundles."""
+    """Metrics table, training report with confusion matrices, and bundles; the winner's goes to ``deployed`` too."""
     metrics = board.select("model", "accuracy", "precision", "recall", "f1_score", "roc_auc", "threshold")
     metrics.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/reports/model_comparison_latest")
     cands = board.select("model", "candidate", "threshold")
@@ -111,74 +137,89 @@ def _write_training_outputs(spark: SparkSession, out: str, board: DataFrame, sco
     report.coalesce(1).write.mode("overwrite").json(f"{out}/reports/training_report")
     sizes.coalesce(1).write.mode("overwrite").json(f"{out}/reports/split_sizes")
     for row in board.select("model", "candidate", "threshold", "rank").collect():
-        model = refits[(row["model"], row["candidate"])]
-        bundles.save_bundle(spark, f"{out}/models/{row['model']}", model, row["model"], row["threshold"],
-                            features_used, use_registry, reg, settings.get((row["model"], row["candidate"]), {}))
-        if row["rank"] == 1:
-            bundles.save_bundle(spark, f"{out}/deployed", model, row["model"], row["threshold"],
-                                features_used, use_registry, reg, settings.get((row["model"], row["candidate"]), {}))
+        key = (row["model"], row["candidate"])
+        for path in [f"{out}/models/{row['model']}"] + ([deployed] if row["rank"] == 1 else []):
+            bundles.save_bundle(spark, path, refits[key], row["model"], row["threshold"], features_used, use_registry,
+                                reg, settings.get(key, {}))
+
+
+def fast_training_dir(spark: SparkSession, data_dir: str, use_registry: bool = False,
+                      first_file_only: bool = True) -> str:
+    return workspace.job_dir(spark, "train_fast", datasets._stable_id(data_dir, use_registry, first_file_only))
 
 
 def train_fast_candidates(spark: SparkSession, data_dir: str, use_registry: bool = False,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, first_file_only: bool = True) -> DataFrame:
     """Fixed candidates per family, thresholds near 80% accuracy, one kept per
-    family, ranked by test accuracy; writes reports and the winning bundle."""
-    out = out_dir or workspace.job_dir(spark, "train_fast", datasets._stable_id(data_dir, use_registry))
-    split = split_dataset(spark, data_dir, first_file_only=True)
-    cands = _fixed_candidates()
+    family, ranked by test accuracy; writes reports and deploys the winner."""
+    out = out_dir or fast_training_dir(spark, data_dir, use_registry, first_file_only)
+    split = split_dataset(spark, data_dir, first_file_only=first_file_only)
+    cands = _fixed_candidates(split)
     feats = feature_list(use_registry)
     scores, refits = tuning.fit_tune_refit(split, cands, feats)
     scores = workspace.materialize(scores)
     board = workspace.materialize(selection.model_leaderboard(scores))
     settings = {(f, c): p for f, c, p in cands}
-    reg = datasets.training_registry(spark, data_dir)
-    _write_training_outputs(spark, out, board, scores, refits, {}, split, feats, use_registry, reg, settings)
+    reg = (read_registry(spark, f"{_first_file_dir(spark, data_dir)}/registry") if first_file_only
+           else datasets.training_registry(spark, data_dir))
+    _write_training_outputs(spark, out, deployment_dir(spark, data_dir), board, scores, refits, split, feats,
+                            use_registry, reg, settings)
     return board.select("model", "candidate", "accuracy", "precision", "recall", "f1_score", "roc_auc",
                         "threshold", "rank")
 
 
-def random_search_cv(spark: SparkSession, data_dir: str, use_registry: bool = False,
-                     n_iter: int = 6, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Six drawn settings per family ranked by mean three-fold accuracy."""
-    split = split_dataset(spark, data_dir, seed)
+def _search(split: DataFrame, use_registry: bool, n_iter: int, seed: int) -> DataFrame:
     folds = sampling.stratified_folds(split.drop("split"), 3, seed).select("row_key", "fold")
     train = workspace.materialize(split.where(F.col("split") != "test").join(folds, "row_key"))
     return tuning.random_search_cv(train, feature_list(use_registry), MODEL_FAMILIES, n_iter, seed)
 
 
+def random_search_cv(spark: SparkSession, data_dir: str, use_registry: bool = False,
+                     n_iter: int = 6, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Six drawn settings per family ranked by mean three-fold accuracy."""
+    return _search(split_dataset(spark, data_dir, seed), use_registry, n_iter, seed)
+
+
 def train_compare_models(spark: SparkSession, data_dir: str, use_registry: bool = False,
-                         out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+                         out_dir: str | None = None, seed: int = DEFAULT_SEED, n_iter: int = 6,
+                         flags_from_all_rows: bool = False) -> DataFrame:
     """Random search per family, best-in-band threshold, ranked by test accuracy;
-    writes the metrics table, training report and deployed bundle."""
+    writes the metrics table and training report and deploys the winner. Registry
+    flags know no validation or test row, unless ``flags_from_all_rows``."""
     out = out_dir or workspace.job_dir(spark, "train_compare", datasets._stable_id(data_dir, use_registry, seed))
-    search = random_search_cv(spark, data_dir, use_registry, seed=seed)
-    best = {r["model"]: json.loads(r["setting"]) for r in search.where(F.col("chosen") == 1).collect()}
     split = split_dataset(spark, data_dir, seed)
+    if flags_from_all_rows:
+        reg = datasets.training_registry(spark, data_dir)
+    else:
+        split, reg = flags_from_fit_rows(datasets._kept(spark, data_dir)[0], split)
+    search = _search(split, use_registry, n_iter, seed)
+    best = {r["model"]: json.loads(r["setting"]) for r in search.where(F.col("chosen") == 1).collect()}
     cands = [(family, 1, best[family]) for family in MODEL_FAMILIES if family in best]
     feats = feature_list(use_registry)
     scores, refits = tuning.fit_tune_refit(split, cands, feats)
     scores = workspace.materialize(scores)
     res = tuning.candidate_results(scores, "best_in_band")
-    from pyspark.sql.window import Window
     # One row per model family.
     rank = F.row_number().over(Window.orderBy(F.desc("accuracy"), F.asc("model")))
     board = workspace.materialize(res.withColumn("rank", rank).withColumn("deployed", (F.col("rank") == 1).cast("int")))
     settings = {(f, c): p for f, c, p in cands}
-    reg = datasets.training_registry(spark, data_dir)
-    _write_training_outputs(spark, out, board, scores, refits, {}, split, feats, use_registry, reg, settings)
+    _write_training_outputs(spark, out, deployment_dir(spark, data_dir), board, scores, refits, split, feats,
+                            use_registry, reg, settings)
     return board.select("model", "accuracy", "precision", "recall", "f1_score", "roc_auc", "threshold",
                         "rank", "deployed")
 
 
 def deployment_dir(spark: SparkSession, data_dir: str) -> str:
-    return workspace.job_dir(spark, "train_fast", datasets._stable_id(data_dir, False)) + "/deployed"
+    """Where both training jobs put their winner, and where scoring looks for it."""
+    return workspace.job_dir(spark, "deployed", datasets._stable_id(data_dir))
 
 
 def deployed_bundle(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> bundles.Bundle:
-    """The bundle at ``bundle_dir``, else the fast-training winner (trained if absent)."""
+    """The bundle at ``bundle_dir``, else the deployed winner. Without one, the fixed
+    candidates are trained over all complete files."""
     path = bundle_dir or deployment_dir(spark, data_dir)
     if not exports.table_exists(spark, f"{path}/manifest", "json"):
-        train_fast_candidates(spark, data_dir)
+        train_fast_candidates(spark, data_dir, first_file_only=False)
     return bundles.load_bundle(spark, path)
 
 
@@ -218,8 +259,8 @@ def export_model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None
 def reevaluate_saved_models(spark: SparkSession, data_dir: str, train_dir: str | None = None) -> DataFrame:
     """Reloads each saved family bundle and recomputes its test metrics at its threshold,
     beside the recorded ones."""
-    out = train_dir or workspace.job_dir(spark, "train_fast", datasets._stable_id(data_dir, False))
-    if not exports.table_exists(spark, f"{out}/deployed/manifest", "json"):
+    out = train_dir or fast_training_dir(spark, data_dir)
+    if not exports.table_exists(spark, f"{out}/reports/training_report", "json"):
         train_fast_candidates(spark, data_dir, out_dir=out)
     recorded = spark.read.option("header", True).option("inferSchema", True).csv(
         f"{out}/reports/model_comparison_latest")
