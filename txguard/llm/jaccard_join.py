@@ -182,7 +182,10 @@ def similar_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     unique = signed.where("id IS NOT NULL").groupBy("id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("rare").alias("rare"))
     tokens = unique.select("id", "n", F.explode("rare").alias("token"))
-    hits = materialize(with_group(tokens, ["token"], "id", sets=(F.count("id"), "sum"), leader=(F.min("id"), "min"))
+    # Most shingles stand in one set only: those are left out before whole rows are shuffled.
+    shared = materialize(filter_of(tokens.groupBy("token").count().where("count > 1"), "token"))
+    hits = materialize(with_group(with_hit(tokens, "token", shared).where("hit").drop("hit"), ["token"], "id",
+                                  sets=(F.count("id"), "sum"), leader=(F.min("id"), "min"))
                        .where("sets > 1").select("token", "id", "n", "leader"))
     groups = _groups(hits, percent)
     asks = materialize(_asks(hits, groups, percent))
