@@ -51,7 +51,7 @@ def test_repeats_equal_brute_force(spark, monkeypatch, block):
     if block > 400:
         docs.append((72, "w" * 20_000 + "\n" + "w" * 19_999, "n"))
     places = sorted(((d is None, d or 0, n, s.strip()) for d, t, _ in docs for n, s in enumerate((t or "").split("\n"))
-                     if len(s.strip()) >= SHORTEST))
+                     if s.strip()))
     top = list(range(len(places)))
 
     def find(i):
@@ -62,7 +62,8 @@ def test_repeats_equal_brute_force(spark, monkeypatch, block):
     for i, a in enumerate(places):
         for j, b in enumerate(places[:i]):
             if find(i) != find(j) and abs(len(a[3]) - len(b[3])) <= EDITS and (
-                    a[3] == b[3] or len(a[3]) > 1000 or _distance(a[3], b[3]) <= EDITS):
+                    a[3] == b[3] or len(a[3]) > 1000
+                    or min(len(a[3]), len(b[3])) >= SHORTEST and _distance(a[3], b[3]) <= EDITS):
                 top[max(find(i), find(j))] = min(find(i), find(j))
     name = lambda p: (None if p[0] else p[1], p[2])
     expected = sorted(((*name(p), *name(places[find(i)])) for i, p in enumerate(places) if find(i) != i), key=str)
@@ -76,5 +77,11 @@ def test_repeats_equal_brute_force(spark, monkeypatch, block):
                         for d, t, _ in docs}
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\n-"), (2, " Read more\n\nRead mere"), (3, "-\nown")], "doc_id long, text string")
+    left = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in drop_repeated_lines(docs).collect()}
+    assert left == {1: ("Read more\n\n-", []), 2: ("\nRead mere", [0]), 3: ("own", [0])}
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -11,9 +11,9 @@ Equal lines count once. A bit table of fixed size says which probes can hit at a
 only these are shuffled, and only lines that meet others are read again. When the
 table fills up, more probes are shuffled and the result stays the same.
 
-White space at both ends of a line doesn't count. Lines of fewer than ``SHORTEST``
-characters never count as repeats: headings and list items are too short to tell
-copying from chance. Of repeated lines the first stays, by doc_id and line number; a
+White space at both ends of a line doesn't count, and blank lines never repeat. Lines
+of fewer than ``SHORTEST`` characters repeat each other only if they are equal: a few
+edits make another heading or list item of them. Of repeated lines the first stays, by doc_id and line number; a
 null doc_id comes last. Rows that repeat both doc_id and text share their decisions.
 Null and empty texts have no lines.
 """
@@ -33,6 +33,7 @@ from txguard.llm.spread import with_group
 from txguard.sources.workspace import materialize
 
 EDITS = 2
+#: Characters of the shortest lines that are also compared with edits.
 SHORTEST = 20
 #: Characters of lines in a block, about: bounds what a task holds.
 BLOCK_CHARS = 1 << 21
@@ -80,13 +81,14 @@ def split_lines(text: str | None) -> list[str]:
     return [line.strip() for line in (text or "").split("\n")]
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[int], list[str], pa.RecordBatch]]:
+def _batches(batches: Iterator[pa.RecordBatch],
+             shortest: int = SHORTEST) -> Iterator[tuple[list[int], list[int], list[str], pa.RecordBatch]]:
     """Row in its batch, number and text of each line that is long enough, some at a time."""
     for batch in batches:
         rows, numbers, lines, size = [], [], [], 0
         for row, text in enumerate(batch["text"].to_pylist()):
             for number, line in enumerate(split_lines(text)):
-                if len(line) >= SHORTEST:
+                if len(line) >= shortest:
                     rows.append(row)
                     numbers.append(number)
                     lines.append(line)
@@ -150,12 +152,13 @@ def _ids(text: _Text) -> np.ndarray:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """doc_id, its text's hash, the number, id, length and segment keys of each line."""
+    """doc_id, its text's hash, the number, id, length and segment keys of each line; short lines have no keys."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, numbers, lines, batch in _batches(batches):
+        for rows, numbers, lines, batch in _batches(batches, 1):
             text = _Text(lines)
-            keys = _own_keys(text).view(np.int64)
-            offsets = np.arange(0, keys.size + 1, EDITS + 1, dtype=np.int32)
+            long = text.length >= SHORTEST
+            keys = _own_keys(text)[long].view(np.int64)
+            offsets = np.concatenate([[0], np.cumsum(long * (EDITS + 1))]).astype(np.int32)
             at = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(at), batch["row"].take(at), pa.array(numbers, pa.int32()), pa.array(_ids(text).view(np.int64)),
@@ -257,7 +260,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """A row for each line of ``docs`` (doc_id, text) that repeats an earlier one: doc_id, ``row`` (the
     text's hash), ``line`` (its number from 0), and keep_id and keep_line, where the first one stands."""
     lines = materialize(_occurrences(docs))
-    unique = materialize(lines.groupBy("id").agg(F.first("n").alias("n"), F.first("keys").alias("keys")))
+    unique = materialize(lines.where(F.col("n") >= SHORTEST).groupBy("id").agg(F.first("n").alias("n"), F.first("keys").alias("keys")))
     own = unique.select("id", "n", F.explode("keys").alias("home"))
     found = materialize(_found_probes(docs, _bits(own, "home")).distinct())
     every = own.unionByName(found)
