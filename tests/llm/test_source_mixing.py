@@ -1,20 +1,38 @@
+from itertools import islice
+
 import pytest
 
+from txguard.llm import source_mixing
 from txguard.llm.source_mixing import mix_sources, timetable
 
 
 @pytest.mark.parametrize("shares", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 700, "b": 299, "c": 1},
                                     {str(i): 1 + i % 7 for i in range(60)}])
 def test_every_prefix_is_within_one_block_of_the_weights(shares):
-    period, taken = sum(shares.values()), dict.fromkeys(shares, 0)
-    slots = timetable(shares)
-    assert len(slots) == period
+    period, taken, names = sum(shares.values()), dict.fromkeys(shares, 0), list(shares)
+    slots = [names[i] for i in islice(timetable(list(shares.values()), [0] * len(shares), 0), period)]
     for t, source in enumerate(slots, 1):
         taken[source] += 1
         assert all(abs(taken[s] - t * w / period) < 1 for s, w in shares.items())
     assert taken == shares
 
 
+def test_long_mixes_stay_within_one_block_of_uneven_weights(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "SPAN", 1000)
+    sizes = {"big": 30_000, "rare": 20} | {f"s{i}": 3_000 for i in range(19)}
+    goal = {"big": 10_000 ** 0.5, "rare": 0.07} | {f"s{i}": 1_000 ** 0.5 / 3 for i in range(19)}
+    rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    out = mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), goal, block=1)
+    got = out.orderBy("slot").collect()
+    assert [r["slot"] for r in got] == list(range(len(rows)))
+    taken, whole = dict.fromkeys(sizes, 0), sum(goal.values())
+    on_target = [r["source"] for r in got if r["on_target"]]
+    for t, source in enumerate(on_target, 1):
+        taken[source] += 1
+        assert all(abs(taken[s] - t * w / whole) < 1 + 1e-6 for s, w in goal.items())
+    assert len(on_target) > 20_000
+
+
 def test_rows_follow_the_weights_until_a_source_runs_out(spark):
     rows = [(i, "big" if i < 6000 else "small" if i < 7000 else None, f"t{i}") for i in range(7100)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, slot string")

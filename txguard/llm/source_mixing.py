@@ -5,15 +5,20 @@ block k released at slot floor(k / w) and due by slot ceil((k + 1) / w); of the
 released blocks, the one due first takes the next slot. At every slot each
 source then has within one block of its weighted share.
 
-With weights in whole thousandths the timetable repeats, so one period of it is
-worked out and Spark places every block by arithmetic: its size depends on the
-number of sources, never on their rows. When a source runs out, the others go on
-with their weights scaled up: a new phase with a timetable of its own.
+The weights are taken exactly, as ratios of whole numbers, so this holds however long
+the mix gets. The order of the blocks is worked out once on the driver, which keeps
+only how many blocks each source has had at the beginning of every ``SPAN`` slots;
+Spark's tasks work out the slots of each span again from there. The driver needs a
+few microseconds for a block. When a source runs out, the others go on with their
+weights scaled up, in a new phase that counts from its first slot.
 """
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,58 +27,79 @@ from txguard.operators.ranking import rank_within
 
 #: Rows in a block.
 BLOCK = 32
-#: Slots in a period of the timetable, at least; weights are rounded to its parts.
-PERIOD = 1000
+#: Slots that a task works out at once, at least.
+SPAN = 1 << 12
 #: Each source's rows are ranked in two to this power ranges at once.
 RANGE_BITS = 12
 
 
-def timetable(shares: Mapping[str | None, int]) -> list[str | None]:
-    """The source of each slot of one period, for whole shares that sum up to the period."""
-    period = sum(shares.values())
-    waiting = [(0, -(-period // share), i, 0) for i, share in enumerate(shares.values())]
-    names, whole, ready, slots = list(shares), list(shares.values()), [], []
+def timetable(weights: list[int], had: list[int], slot: int) -> Iterator[int]:
+    """The source of each slot from ``slot`` on, without end, for whole weights of any sum; ``had`` says how
+    many blocks each source had before. Sources of weight 0 get none."""
+    whole = sum(weights)
+    waiting = [(k * whole // w, -(-(k + 1) * whole // w), i, k) for i, (w, k) in enumerate(zip(weights, had, strict=True)) if w]
+    ready: list[tuple[int, int, int]] = []
     heapq.heapify(waiting)
-    for slot in range(period):
+    while True:
         while waiting and waiting[0][0] <= slot:
-            release, due, i, k = heapq.heappop(waiting)
+            _, due, i, k = heapq.heappop(waiting)
             heapq.heappush(ready, (due, i, k))
-        due, i, k = heapq.heappop(ready)
-        slots.append(names[i])
-        if k + 1 < whole[i]:
-            heapq.heappush(waiting, ((k + 1) * period // whole[i], -(-(k + 2) * period // whole[i]), i, k + 1))
-    return slots
-
-
-def _shares(weights: dict[str | None, float]) -> dict[str | None, int]:
-    """Weights as whole parts of a period, one at least, by largest remainders."""
-    period, total = max(PERIOD, 4 * len(weights)), sum(weights.values())
-    shares = {s: max(1, int(period * w / total)) for s, w in weights.items()}
-    rest = sorted(weights, key=lambda s: shares[s] - period * weights[s] / total)
-    for i in range(max(0, period - sum(shares.values()))):
-        shares[rest[i % len(rest)]] += 1
-    return shares
-
-
-def _phases(blocks: dict[str | None, int], weights: dict[str | None, float]) -> list[tuple]:
-    """(source, first block, blocks, first slot, period, its slots in a period) of each source and phase."""
-    left, done, start, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left:
-        slots = timetable(_shares({s: weights[s] for s in left}))
-        own: dict[str | None, list[int]] = {s: [] for s in left}
-        for slot, source in enumerate(slots):
-            own[source].append(slot)
-        # The phase ends with the slot that takes some source's last block.
-        end = min((left[s] - 1) // len(at) * len(slots) + at[(left[s] - 1) % len(at)] for s, at in own.items()) + 1
-        for source, at in own.items():
-            used = end // len(slots) * len(at) + sum(slot < end % len(slots) for slot in at)
-            if used:
-                rows.append((source, done[source], used, start, len(slots), at))
-            done[source] += used
-            left[source] -= used
-        left = {s: n for s, n in left.items() if n}
-        start += end
-    return rows
+        _, i, k = heapq.heappop(ready)
+        heapq.heappush(waiting, ((k + 1) * whole // weights[i], -(-(k + 2) * whole // weights[i]), i, k + 1))
+        yield i
+        slot += 1
+
+
+def _whole(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the ratio of the weights."""
+    exact = [Fraction(w) for w in weights]
+    unit = lcm(*(w.denominator for w in exact))
+    return [int(w * unit) for w in exact]
+
+
+def _spans(blocks: list[int], weights: list[int]) -> Iterator[tuple[int, int, int, list[int], list[int]]]:
+    """(first slot of the phase, first slot, slots, blocks that each source had before the phase, and before
+    the span) of each span."""
+    most, slot, had = max(SPAN, 16 * len(blocks)), 0, [0] * len(blocks)
+    while slot < sum(blocks):
+        phase, before = slot, list(had)
+        begin, known = slot, list(had)
+        for i in timetable(_alive(blocks, weights, before), [0] * len(blocks), 0):
+            had[i] += 1
+            slot += 1
+            if had[i] == blocks[i] or slot - begin == most:
+                yield phase, begin, slot - begin, before, known
+                begin, known = slot, list(had)
+                if had[i] == blocks[i]:
+                    break
+
+
+def _alive(blocks: list[int], weights: list[int], before: list[int]) -> list[int]:
+    return [w if k < n else 0 for n, w, k in zip(blocks, weights, before, strict=True)]
+
+
+def _places(spark: SparkSession, blocks: dict[str | None, int], goal: Mapping[str | None, float]) -> DataFrame:
+    """(_mixed, _number, slot, on_target) of each block; ``_mixed`` is the source with = before it, or empty."""
+    names = ["" if s is None else f"={s}" for s in blocks]
+    sizes, weights = list(blocks.values()), _whole([goal[s] for s in blocks])
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in batch.to_pylist():
+                had, phase, begin, n = list(span["known"]), span["phase"], span["begin"], span["n"]
+                slots = timetable(_alive(sizes, weights, span["before"]),
+                                  [k - b for k, b in zip(had, span["before"], strict=True)], begin - phase)
+                sources, numbers = [], []
+                for _, i in zip(range(n), slots):
+                    sources.append(names[i])
+                    numbers.append(had[i])
+                    had[i] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(sources, pa.string()), pa.array(numbers, pa.int64()), pa.array(range(begin, begin + n), pa.int64()),
+                     pa.array([phase == 0] * n)], names=["_mixed", "_number", "slot", "on_target"])
+
+    spans = spark.createDataFrame(list(_spans(sizes, weights)), "phase long, begin long, n long, before array<long>, known array<long>")
+    return spans.mapInArrow(work_out, "_mixed string, _number long, slot long, on_target boolean")
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, flatten: float = 0.5,
@@ -85,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     ``weights`` gives the target weight of every source (null is one too); without it, a source's
     weight is its number of rows to the power ``flatten``. No row is dropped: what is left when
     other sources have run out comes last. Repeated rows and ids are rows like others. An empty
-    table gives an empty one. The number of sources, not of rows, must fit the driver.
+    table gives an empty one. The sources, not the rows, must fit the driver.
     """
     names = {c: f"{c}_in" for c in docs.columns if c in ("slot", "position", "on_target")}
     docs = docs.withColumnsRenamed(names)
@@ -93,23 +119,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     goal = {s: float(n) ** flatten for s, n in counts.items()} if weights is None else dict(weights)
     if missing := [s for s in counts if not goal.get(s, 0) > 0]:
         raise ValueError(f"sources without a positive weight: {missing[:5]}")
-    phases = _phases({s: -(-n // block) for s, n in counts.items()}, goal)
-    plan = docs.sparkSession.createDataFrame(
-        [("" if s is None else f"={s}", *rest) for s, *rest in phases],
-        "_mixed string, _first long, _blocks long, _start long, _period long, _at array<int>")
+    places = _places(docs.sparkSession, {s: -(-n // block) for s, n in counts.items()}, goal)
 
     source = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     keyed = docs.withColumns({"_source": source, "_key": F.xxhash64(F.col("doc_id"), F.lit("mix"))})
     ranked = rank_within(keyed, ["_source"], ["_key", "doc_id"], hash_bucket(F.col("_key"), RANGE_BITS), "_rank")
     number = F.floor((F.col("_rank") - 1) / block).cast("long")
-    placed = ranked.withColumn("_number", number).join(
-        F.broadcast(plan), (F.col("_source") == F.col("_mixed")) & (F.col("_number") >= F.col("_first"))
-        & (F.col("_number") < F.col("_first") + F.col("_blocks")))
-    slot = F.expr("_start + (_number - _first) div size(_at) * _period"
-                  " + _at[cast((_number - _first) % size(_at) as int)]")
-    return placed.withColumn("slot", slot).select(
-        *docs.columns, "slot", (F.col("slot") * block + (F.col("_rank") - 1) % block).alias("position"),
-        (F.col("_start") == 0).alias("on_target"))
+    placed = ranked.withColumn("_block", number).join(
+        places, (F.col("_source") == F.col("_mixed")) & (F.col("_block") == F.col("_number")))
+    return placed.select(
+        *docs.columns, "slot", (F.col("slot") * block + (F.col("_rank") - 1) % block).alias("position"), "on_target")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
