@@ -4,7 +4,7 @@ import random
 import numpy as np
 
 from txguard.llm import language_id
-from txguard.llm.language_id import learn_trees, tell_language
+from txguard.llm.language_id import code_lengths, learn_trees, tell_language
 
 
 def _texts(n, seed):
@@ -31,8 +31,8 @@ def test_held_out_texts_and_odd_rows(spark):
 def test_costs_equal_escape_by_escape_coding(spark):
     text = "abracadabra abba\tcad"
     sample = spark.createDataFrame([(text, "x")], "text string, lang string")
-    _, symbol, costs = learn_trees(sample)
-    stream = [0, 0, 0] + [int(symbol[b]) for b in text.encode()]
+    _, trees = learn_trees(sample)
+    stream = [32, 32, 32, *text.replace("\t", " ").encode()]
 
     def chance(context, s):
         follows = [stream[i] for i in range(3, len(stream)) if tuple(stream[i - len(context): i]) == context]
@@ -44,6 +44,17 @@ def test_costs_equal_escape_by_escape_coding(spark):
 
     pick = random.Random(5)
     for _ in range(300):
-        gram = [pick.randrange(9) for _ in range(4)]
-        at = sum(s * language_id.SYMBOLS**k for k, s in enumerate(reversed(gram)))
-        assert math.isclose(costs[at, 0], -math.log(chance(tuple(gram[:3]), gram[3])), rel_tol=1e-4)
+        gram = pick.choices(b"abrcd x\xd0", k=4)
+        cost = code_lengths(trees, np.array([int.from_bytes(bytes(gram), "big")]))[0, 0]
+        assert math.isclose(cost, -math.log(chance(tuple(gram[:3]), gram[3])), rel_tol=1e-4)
+
+
+def test_rare_scripts_keep_their_letters(spark):
+    pick = random.Random(3)
+    letters = {"latin": "abcdefghijklmnopqrstuvwxyz0123456789äöüßéèçñ", "one": "абвгде", "two": "жзийкл"}
+    text = lambda lang: " ".join("".join(pick.choices(letters[lang], k=5)) for _ in range(30))
+    sample = spark.createDataFrame([(text(lang), lang) for lang in ["latin"] * 300 + ["one", "two"] * 5], "text string, lang string")
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["one", "two", "latin"] * 20)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in tell_language(docs, sample).collect()}
+    assert found == {i: lang for i, _, lang in rows}
