@@ -40,3 +40,17 @@ def test_scoring_loads_the_winner(spark, tiny, board):
     winner = min(board, key=lambda r: r["rank"])
     bundle = training.deployed_bundle(spark, tiny)
     assert (bundle.family, bundle.threshold) == (winner["model"], winner["threshold"])
+
+
+def test_a_run_on_the_first_file_does_not_deploy(spark, tiny, monkeypatch):
+    one = lambda family: monkeypatch.setattr(
+        training, "_fixed_candidates", lambda split: [(family, 1, tuning.FIXED_CANDIDATES[family][0])])
+    one("logistic_regression")
+    training.train_fast_candidates(spark, tiny, first_file_only=False)
+    one("decision_tree")
+    training.train_fast_candidates(spark, tiny)
+    assert training.deployed_bundle(spark, tiny).family == "logistic_regression"
+    own = training.fast_training_dir(spark, tiny)
+    assert training.deployed_bundle(spark, tiny, f"{own}/winner").family == "decision_tree"
+    scored = {r["row_key"] for r in training.export_model_bundle(spark, tiny).collect()}
+    assert scored == {r["row_key"] for r in training.split_dataset(spark, tiny).where("split = 'test'").collect()}

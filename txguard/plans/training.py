@@ -151,8 +151,10 @@ def fast_training_dir(spark: SparkSession, data_dir: str, use_registry: bool = F
 def train_fast_candidates(spark: SparkSession, data_dir: str, use_registry: bool = False,
                           out_dir: str | None = None, first_file_only: bool = True) -> DataFrame:
     """Fixed candidates per family, thresholds near 80% accuracy, one kept per
-    family, ranked by test accuracy; writes reports and deploys the winner."""
+    family, ranked by test accuracy; writes reports and deploys the winner. That of
+    a run on the first file only stays in the run's own folder, under ``winner``."""
     out = out_dir or fast_training_dir(spark, data_dir, use_registry, first_file_only)
+    deployed = f"{out}/winner" if first_file_only else deployment_dir(spark, data_dir)
     split = split_dataset(spark, data_dir, first_file_only=first_file_only)
     cands = _fixed_candidates(split)
     feats = feature_list(use_registry)
@@ -162,7 +164,7 @@ def train_fast_candidates(spark: SparkSession, data_dir: str, use_registry: bool
     settings = {(f, c): p for f, c, p in cands}
     reg = (read_registry(spark, f"{_first_file_dir(spark, data_dir)}/registry") if first_file_only
            else datasets.training_registry(spark, data_dir))
-    _write_training_outputs(spark, out, deployment_dir(spark, data_dir), board, scores, refits, split, feats,
+    _write_training_outputs(spark, out, deployed, board, scores, refits, split, feats,
                             use_registry, reg, settings)
     return board.select("model", "candidate", "accuracy", "precision", "recall", "f1_score", "roc_auc",
                         "threshold", "rank")
@@ -210,7 +212,7 @@ def train_compare_models(spark: SparkSession, data_dir: str, use_registry: bool
 
 
 def deployment_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where both training jobs put their winner, and where scoring looks for it."""
+    """Where training over all complete files puts its winner, and where scoring looks for it."""
     return workspace.job_dir(spark, "deployed", datasets._stable_id(data_dir))
 
 
@@ -248,7 +250,7 @@ def export_model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None
     bundles.save_bundle(spark, out, source.model, source.family, source.threshold, source.features,
                         source.uses_registry, source.registry, source.params)
     again = bundles.load_bundle(spark, out)
-    test = split_dataset(spark, data_dir, first_file_only=True).where(F.col("split") == "test")
+    test = split_dataset(spark, data_dir).where(F.col("split") == "test")
     before = score_with_bundle(source, test).select("row_key", F.col("p").alias("p_saved"))
     after = score_with_bundle(again, test).select("row_key", F.col("p").alias("p_reloaded"))
     return before.join(after, "row_key").select(
