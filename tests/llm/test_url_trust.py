@@ -44,6 +44,15 @@ def test_links_carry_trust_and_distrust(spark):
     assert got["bad.net/en/"] == got["farm.org/"] == "block"
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linkers(spark):
+    link = lambda *hosts: "".join(f'<a href="http://{h}/">y</a>' for h in hosts)
+    rows = [("http://spam.net/es/", "")] + [(f"http://farm{i}.org/", link("spam.net")) for i in range(40)]
+    rows += [("http://far.org/", link("farm3.org")), ("http://wide.org/", link("spam.net", "a.org", "b.org"))]
+    pages = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(rows)], "page_id long, url string, html string")
+    got = {r["host"]: r["verdict"] for r in judge_pages(pages, spark.createDataFrame(RULES, "rule string, verdict string")).collect()}
+    assert {h for h, v in got.items() if v == "allow"} == {"wide.org"}
+
+
 def test_scores_equal_power_iteration(spark):
     pick = random.Random(4)
     hosts = [f"h{i}" for i in range(30)]
@@ -52,10 +61,9 @@ def test_scores_equal_power_iteration(spark):
     trust = {h: s[0] for h, s in seeds.items()}
     doubt = {h: s[1] for h, s in seeds.items()}
     out = {h: sum(a == h for a, _ in links) for h in hosts}
-    into = {h: sum(b == h for _, b in links) for h in hosts}
     for _ in range(200):
         trust = {h: seeds[h][0] + DAMPING * sum(trust[a] / out[a] for a, b in links if b == h) for h in hosts}
-        doubt = {h: seeds[h][1] + DAMPING * sum(doubt[b] / into[b] for a, b in links if a == h) for h in hosts}
+        doubt = {h: seeds[h][1] + DAMPING * sum(doubt[b] / out[a] for a, b in links if a == h) for h in hosts}
     got = spread(spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"),
                  spark.createDataFrame(links, "source string, target string")).collect()
     assert len(got) == 30

@@ -4,11 +4,13 @@ A rule is a host and the beginning of a path, like ``example.com/en/``. It fits
 host and its subdomains; the longest rule that fits a page decides.
 
 Other pages follow their host. Links between hosts make a graph on which two scores
-spread, as personalised PageRank does. Trust starts at hosts with allowed pages and
-flows along links. Distrust starts at hosts with blocked pages and flows backwards,
-to those that link to them. A host starts with the share of its pages that rules
-allow or block, so a host without links that is wholly blocked has a distrust of 1. A
-host is blocked when its distrust reaches ``BLOCKED`` and exceeds its trust.
+spread. Trust starts at hosts with allowed pages and flows along links, shared out
+among the hosts linked to, as personalised PageRank does. Distrust starts at hosts
+with blocked pages and flows backwards: a host takes on the mean distrust of the hosts
+that it links to. So it depends on where a host links, not on how many others link
+there too. A host starts with the share of its pages that rules allow or block, so a
+host without links that is wholly blocked has a distrust of 1. A host is blocked when
+its distrust reaches ``BLOCKED`` and exceeds its trust.
 
 The host is what stands between the first ``://`` and the next ``/``, ``?``, ``#`` or
 end, A-Z lower-cased; the path goes on to the next ``?``, ``#`` or end. A url without
@@ -64,10 +66,9 @@ def _links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(host, trust, distrust) from ``seeds`` of the same form and ``links`` (source, target), for all
     hosts that have a score."""
-    forward = links.join(links.groupBy("source").agg(F.count("target").alias("n")), "source").select(
-        F.col("source").alias("host"), F.col("target").alias("to"), (DAMPING / F.col("n")).alias("trusts"), F.lit(0.0).alias("doubts"))
-    backward = links.join(links.groupBy("target").agg(F.count("source").alias("n")), "target").select(
-        F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("trusts"), (DAMPING / F.col("n")).alias("doubts"))
+    shares = links.join(links.groupBy("source").agg((DAMPING / F.count("target")).alias("share")), "source")
+    forward = shares.select(F.col("source").alias("host"), F.col("target").alias("to"), F.col("share").alias("trusts"), F.lit(0.0).alias("doubts"))
+    backward = shares.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("trusts"), F.col("share").alias("doubts"))
     flows = materialize(forward.unionByName(backward))
     seeds = materialize(seeds.where("trust > 0 OR distrust > 0"))
     scores = moving = seeds
