@@ -20,6 +20,15 @@ def test_page_without_an_article_is_cut_to_its_content():
     assert main_text(page) == "\n".join([LONG.strip(), "Short", LONG.strip()])
 
 
+def test_text_beside_the_longest_container_stays_however_long_that_is():
+    menu = "".join(f"<div><a href=/{i}>m{i}</a></div>" for i in range(12))
+    ending = [f"Note {i}" for i in range(9)]
+    for n in (1, 5, 60):
+        page = f"""<body>{menu}<h1>Heading</h1><div><p>A short section.</p></div><div class=text>{f'<p>{LONG}</p>' * n}</div>
+            {''.join(f'<p>{e}</p>' for e in ending)}{menu}</body>"""
+        assert main_text(page).split("\n") == ["Heading", "A short section.", *[LONG.strip()] * n, *ending]
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p> </p><!-- x -->") == ""
     assert main_text("plain words") == "plain words"

@@ -4,9 +4,10 @@ A page is read as a stream of parser events and cut into lines, one for each blo
 of text. A line's ratio is its characters for each tag in it. The ratios are smoothed
 with a Gaussian, so that a short line between long ones counts as one of them, and
 lines above a threshold (the spread of the ratios, or half their mean if that is
-less) are content. The region of the page that holds the content is then taken
-whole: the innermost article or other container around it. Where that is no article,
-it is cut to the lines from the first to the last content line.
+less) are content. An article that holds most of the content is taken whole. Other
+pages give the innermost container around all content lines, whatever their share of
+the text; lines that are mostly links don't widen it. It is taken from the first to the
+last content line and on at both ends, up to a list of links.
 
 Menus, sidebars, forms, notices, adverts, reader comments and the page's header and
 footer are left out by their tags and class names, and so are scripts and styles.
@@ -40,26 +41,29 @@ _SPREAD = 2.0
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, containers around it) of each block of text."""
+    """Collects (text, tags, containers around it, whether it is mostly links) of each block of text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.open: list[tuple[str, bool]] = []
         self.around: list[int] = []
         self.kinds: list[str] = []
         self.text: list[str] = []
-        self.tags = self.hidden = 0
+        self.tags = self.hidden = self.linked = 0
+        self.in_link = False
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(self.around)))
-        self.text, self.tags = [], 0
+            self.lines.append((text, self.tags, tuple(self.around), 2 * self.linked > len(text.replace(" ", ""))))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
         self.tags += 1
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
         if tag == "br":
             self.text.append("\n")
         if tag in _VOID:
@@ -80,6 +84,8 @@ class _Lines(HTMLParser):
         if tag in _BLOCKS:
             self.end_line()
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         if any(tag == name for name, _ in self.open):
             while True:
                 name, hide = self.open.pop()
@@ -92,6 +98,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.text.append(data)
+            if self.in_link:
+                self.linked += len("".join(data.split()))
 
 
 def _content(ratios: np.ndarray) -> np.ndarray:
@@ -103,6 +111,29 @@ def _content(ratios: np.ndarray) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.mean() / 2)
 
 
+def _around_content(lines: list[tuple[str, int, tuple[int, ...], bool]], content: list[int],
+                    densest: int | None) -> tuple[int | None, int, int]:
+    """The container of all content lines, ``densest`` at least, and the first and last line to take of it."""
+    texts = [i for i in content if not lines[i][3]] or content
+    region = max(set.intersection(*(set(lines[i][2]) for i in texts)), default=None)
+    region = None if region is None or densest is None else min(region, densest)
+    inside = [i for i, line in enumerate(lines) if region is None or region in line[2]]
+    # Links right beside text, like a list of sources, belong to it; those in a box of their own are a menu.
+    boxes = {lines[i][2][-1:] for i in texts}
+    known = [i for i in content if lines[i][2][-1:] in boxes]
+    ends = []
+    for end, step in ((min(known), -1), (max(known), 1)):
+        links = 0
+        for i in [i for i in inside if (i - end) * step > 0][::step]:
+            links = links + 1 if lines[i][3] else 0
+            if links > 1:
+                break
+            if not links:
+                end = i
+        ends.append(end)
+    return region, ends[0], ends[1]
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one line for each block."""
     html = html or ""
@@ -115,7 +146,7 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    content = np.flatnonzero(_content(np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines], dtype=float)))
+    content = np.flatnonzero(_content(np.array([len(text) / max(tags, 1) for text, tags, *_ in page.lines], dtype=float)))
     mass: dict[int, int] = {}
     for i in content.tolist():
         for box in page.lines[i][2]:
@@ -126,8 +157,8 @@ def main_text(html: str | None) -> str:
     if articles:
         region, first, last = min(articles), 0, len(page.lines)
     else:
-        first, last = content[0], content[-1]
-    return "\n".join(text for i, (text, _, around) in enumerate(page.lines)
+        region, first, last = _around_content(page.lines, content.tolist(), region)
+    return "\n".join(text for i, (text, _, around, _) in enumerate(page.lines)
                      if first <= i <= last and (region is None or region in around))
 
 
