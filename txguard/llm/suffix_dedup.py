@@ -8,8 +8,9 @@ compares two of them by their prefix hashes: binary search finds how far they ag
 bytes are checked once. From its neighbours in both orders follows which strings of a text
 occur in another one.
 
-Texts around an anchor that are equal are compared as one. Anchors with more than ``MOST``
-places are too many for one task; their strings are matched by digests across tasks.
+Texts around an anchor that are equal are compared as one. An anchor with more than ``MOST``
+places is sorted in several blocks, each in one task; strings that occur once in their block
+are then looked up in the others by their digests.
 
 A null text counts as empty. Rows that repeat both id and text count as further documents,
 as do rows with a null id. Other columns are left out. An empty table gives an empty one.
@@ -26,8 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txguard.llm.spread import with_group
-from txguard.sources.workspace import materialize
+from txguard.sources.workspace import stored
 
 LENGTH = 200
 MOST = 4096
@@ -75,7 +75,8 @@ def _anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 def _places(docs: DataFrame) -> DataFrame:
     """For each run of strings with one anchor: its document (doc_id, mark), anchor (key), ``first`` string,
-    number of ``strings``, bytes ``before`` the anchor, and ``print``, a digest of the text it covers."""
+    number of ``strings``, bytes ``before`` the anchor, ``print``, a digest of the text it covers, and ``times``,
+    how often the run is repeated at once, as in a text of one letter."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch["text"]):
@@ -85,14 +86,17 @@ def _places(docs: DataFrame) -> DataFrame:
                     first, strings, place, key = _anchors(part)
                     prints = b"".join([hashlib.blake2b(part[a: a + n + LENGTH - 1], digest_size=8).digest()
                                        for a, n in zip(first.tolist(), strings.tolist())])
-                    at = pa.array(np.full(len(first), row))
+                    prints = np.frombuffer(prints, np.int64)
+                    new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (prints[1:] != prints[:-1])))
+                    at = pa.array(np.full(len(new), row))
                     yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(at), batch["mark"].take(at), pa.array(key), pa.array(np.frombuffer(prints, np.int64)),
-                         pa.array(first + start), pa.array(strings.astype(np.int32)), pa.array((place - first).astype(np.int32))],
-                        names=["doc_id", "mark", "key", "print", "first", "strings", "before"])
+                        [batch["doc_id"].take(at), batch["mark"].take(at), pa.array(key[new]), pa.array(prints[new]),
+                         pa.array(first[new] + start), *[pa.array(c.astype(np.int32)) for c in (
+                             strings[new], (place - first)[new], np.diff(new, append=len(first)))]],
+                        names=["doc_id", "mark", "key", "print", "first", "strings", "before", "times"])
 
     return docs.mapInArrow(_joined(read), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, mark long, key long, "
-                                          "print long, first long, strings int, before int")
+                                          "print long, first long, strings int, before int, times int")
 
 
 def _joined(read: Callable) -> Callable:
@@ -189,51 +193,63 @@ def _runs(marked: int) -> list[int]:
 
 
 def _texts_around(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """key, print, copies, many, strings, before and ``text`` of each different text around an anchor."""
+    """key, print, copies, strings, before and ``text`` of each different text around an anchor, dealt to ``blocks``."""
     classes = places.groupBy("key", "print").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("many").alias("many"),
+        F.sum("times").alias("copies"), F.max("blocks").alias("blocks"),
         F.min(F.struct("doc_id", "mark", "first", "strings", "before")).alias("one"))
     asked = classes.groupBy(F.col("one.doc_id").alias("_id"), F.col("one.mark").alias("_mark")).agg(F.collect_list(
-        F.struct("key", "print", "copies", "many", "one.strings", "one.before", "one.first")).alias("asked"))
+        F.struct("key", "print", "copies", "blocks", "one.strings", "one.before", "one.first")).alias("asked"))
     rows = docs.join(asked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")))
     cut = rows.select("text", F.explode("asked").alias("a")).select(
-        "a.key", "a.print", "a.copies", "a.many", "a.strings", "a.before",
+        "a.key", "a.print", "a.copies", "a.blocks", "a.strings", "a.before",
         F.expr(f"substring(text, cast(a.first as int) + 1, a.strings + {LENGTH - 1})").alias("text"))
-    return materialize(cut)
+    return stored(cut.withColumn("block", F.pmod("print", "blocks")))
 
 
-def _sorted_groups(texts: DataFrame) -> DataFrame:
-    """key, print and ``runs`` of the strings that occur again, for anchors that one task can take."""
+def _digests(group: list[tuple[int, bytes, int, int]], marked: list[int]) -> list[list[dict]]:
+    """What each text of a block has to ask of the others: digests of its strings, with their places if they occur
+    only here. Of those that occur again in the block, one is enough, without a place."""
+    known, out = set(), []
+    for (_, text, strings, _), bits in zip(group, marked):
+        out.append([])
+        for at in range(strings):
+            string = hashlib.blake2b(text[at: at + LENGTH], digest_size=16).digest()
+            if string not in known:
+                known.add(string)
+                out[-1].append({"at": None if bits >> at & 1 else at, "string": string})
+    return out
+
+
+_FOUND = pa.schema([("key", pa.int64()), ("print", pa.int64()), ("runs", pa.list_(pa.int32())),
+                    ("asks", pa.list_(pa.struct([("at", pa.int32()), ("string", pa.binary())])))])
+
+
+def _found(texts: DataFrame) -> DataFrame:
+    """key, print and ``runs`` (first and last, in turn) of the strings that occur again."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*[batch[c].to_pylist() for c in (
-            "key", "print", "copies", "text", "strings", "before")]))
+            "key", "block", "print", "blocks", "copies", "text", "strings", "before")]))
         out = []
-        for key, group in groupby(rows, key=lambda r: r[0]):
-            group = {r[1]: r[2:] for r in group}  # a repeated row gives its texts twice
-            out += [(key, one, _runs(marked)) for one, marked in zip(group, _repeated(list(group.values()))) if marked]
+        for (key, _), group in groupby(rows, key=lambda r: r[:2]):
+            group = {r[2]: r[3:] for r in group}  # a repeated row gives its texts twice
+            around = [r[1:] for r in group.values()]
+            marked = _repeated(around)
+            cut = next(iter(group.values()))[0] > 1
+            asks = _digests(around, marked) if cut else [[]] * len(around)
+            out += [{"key": key, "print": one, "runs": _runs(bits), "asks": asked}
+                    for one, bits, asked in zip(group, marked, asks) if bits or asked]
             if len(out) >= 10_000:
-                yield _batch(out)
+                yield pa.RecordBatch.from_pylist(out, _FOUND)
                 out = []
-        yield _batch(out)
-
-    return texts.where("NOT many").drop("many").repartition("key").sortWithinPartitions("key").mapInArrow(
-        read, "key long, print long, runs array<int>")
-
-
-def _batch(rows: list[tuple[int, int, list[int]]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-         pa.array([r[2] for r in rows], pa.list_(pa.int32()))], names=["key", "print", "runs"])
-
+        yield pa.RecordBatch.from_pylist(out, _FOUND)
 
-def _spread_groups(texts: DataFrame) -> DataFrame:
-    """As ``_sorted_groups``, for anchors with too many places for one task."""
-    strings = texts.where("many").dropDuplicates(["key", "print"]).select(
-        "key", "print", "copies", "text", F.explode(F.expr("sequence(0, strings - 1)")).alias("at")).select(
-        "key", "print", "copies", "at", F.unhex(F.substring(F.sha2(
-            F.expr(f"substring(text, at + 1, {LENGTH})"), 256), 1, 32)).alias("string"))
-    again = with_group(strings, ["string"], "print", n=(F.sum("copies"), "sum")).where("n > 1")
-    return again.groupBy("key", "print").agg(F.flatten(F.collect_list(F.array("at", "at"))).alias("runs"))
+    found = stored(texts.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(
+        read, "key long, print long, runs array<int>, asks array<struct<at: int, string: binary>>"))
+    asks = found.select("key", "print", F.explode("asks").alias("a")).select("key", "print", "a.at", "a.string")
+    # A string asks once for each block, so none has many rows here.
+    again = asks.where("at IS NOT NULL").join(asks.groupBy("string").count().where("count > 1"), "string")
+    return found.where("size(runs) > 0").select("key", "print", "runs").unionByName(again.groupBy("key", "print").agg(
+        F.flatten(F.collect_list(F.array("at", "at"))).alias("runs")))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -241,13 +257,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     stretch that is covered by strings of ``LENGTH`` bytes found elsewhere too, and ``kept``, the other bytes."""
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.cast("binary").alias("text"), F.xxhash64(text).alias("mark"))
-    places = materialize(_places(docs))
-    common = places.groupBy("key").count().where("count > 1").select("key", (F.col("count") > MOST).alias("many"))
-    places = materialize(places.join(common, "key"))
-    texts = _texts_around(docs, places)
-    found = materialize(_sorted_groups(texts).unionByName(_spread_groups(texts)))
+    places = stored(_places(docs))
+    common = places.groupBy("key").agg(F.sum("times").alias("n")).where("n > 1")
+    places = stored(places.join(common.select("key", F.ceil(F.col("n") / MOST).alias("blocks")), "key"))
+    found = _found(_texts_around(docs, places))
+    every = F.array(F.lit(0), F.col("times") * F.col("strings") - 1)
     spans = places.join(found, ["key", "print"]).select(
-        F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.struct("first", "runs").alias("run"))
+        F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"),
+        F.struct("first", F.when(F.col("times") > 1, every).otherwise(F.col("runs")).alias("runs")).alias("run"))
     spans = spans.groupBy("_id", "_mark").agg(F.collect_set("run").alias("runs"))
     marked = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
 
