@@ -65,8 +65,14 @@ def test_repeats_equal_brute_force(spark, monkeypatch, block):
                     a[3] == b[3] or len(a[3]) > 1000
                     or min(len(a[3]), len(b[3])) >= SHORTEST and _distance(a[3], b[3]) <= EDITS):
                 top[max(find(i), find(j))] = min(find(i), find(j))
+    kept = []
+    for i, (*_, line) in enumerate(places):
+        head = places[find(i)][3]
+        same = line == head or len(line) > 1000 or min(len(line), len(head)) >= SHORTEST and _distance(line, head) <= EDITS
+        kept.append(find(i) if same else next(j for j, p in enumerate(places) if p[3] == line))
     name = lambda p: (None if p[0] else p[1], p[2])
-    expected = sorted(((*name(p), *name(places[find(i)])) for i, p in enumerate(places) if find(i) != i), key=str)
+    expected = sorted(((*name(p), *name(places[k])) for i, (p, k) in enumerate(zip(places, kept)) if k != i), key=str)
+    assert any(find(i) != k for i, k in enumerate(kept))
     table = spark.createDataFrame(docs, "doc_id long, text string, row string")
     got = sorted(((r["doc_id"], r["line"], r["keep_id"], r["keep_line"]) for r in repeated_lines(table).collect()), key=str)
     assert got == expected and len(got) > 50
@@ -77,6 +83,21 @@ def test_repeats_equal_brute_force(spark, monkeypatch, block):
                         for d, t, _ in docs}
 
 
+def test_numbered_lines_stay_unless_near_the_first(spark):
+    lines = [f"Invoice number {i:05} of this year" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    gone = {r["doc_id"] for r in repeated_lines(docs).collect()}
+    assert gone == {i for i in range(1, 300) if _distance(lines[i], lines[0]) <= EDITS}
+
+
+def test_many_lines_with_a_common_part():
+    pick = random.Random(3)
+    lines = [f"Posted by member {pick.randrange(10**12):012} on" for _ in range(4000)] + ["Posted by member 1 on"]
+    linked, asked = line_dedup._opener()([s.encode("utf-32-le") for s in lines])
+    assert all(len(linked(i, np.arange(i + 1, len(lines)))) == 0 for i in range(len(lines)))
+    assert asked("Posted by member 12 on".encode("utf-32-le")).tolist() == [4000]
+
+
 def test_short_lines_repeat_only_if_equal(spark):
     docs = spark.createDataFrame([(1, "Read more\n\n-"), (2, " Read more\n\nRead mere"), (3, "-\nown")], "doc_id long, text string")
     left = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in drop_repeated_lines(docs).collect()}

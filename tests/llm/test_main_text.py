@@ -1,5 +1,7 @@
 """The pages are made up for the tests."""
 
+import pytest
+
 from txguard.llm.main_text import extract_main_text, main_text
 
 LONG = "This sentence is long enough to stand for a paragraph of an article, with commas and all. " * 3
@@ -40,3 +42,24 @@ def test_odd_pages(spark):
     got = sorted(map(tuple, extract_main_text(pages).collect()), key=str)
     assert got == [(1, "u", LONG.strip(), len(LONG.strip()))] * 2 + [(None, None, "", 0)]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+BODY = "".join(f"<p>{i} {LONG}</p>" for i in range(6))
+TEXT = "\n".join(f"{i} {LONG.strip()}" for i in range(6))
+
+
+@pytest.mark.parametrize("wrapper", [
+    'form action="/"', 'div class="site has-sidebar"', 'div class="layout no-sidebar"', 'div class="post comments-open"',
+    'div class="sidebar-right"', 'div id="promo"', 'section class="newsletter modal"'])
+@pytest.mark.parametrize("inner", ["div", "article"])
+def test_what_wraps_the_page_does_not_hide_it(wrapper, inner):
+    tag = wrapper.split()[0]
+    rest = f'<div class="sidebar">Side</div><div id="comments">{BODY * 3}</div><form>Mail</form>'
+    page = f"<body><nav>Menu</nav><{wrapper}><{inner}>{BODY}</{inner}>{rest}</{tag}><footer>End</footer></body>"
+    assert main_text(page) == TEXT
+
+
+@pytest.mark.parametrize("articles", [1, 2, 3, 7])
+def test_all_articles_are_kept(articles):
+    page = "<div>Intro to the site</div>" + f"<article>{BODY}</article>" * articles + f'<div class="ad">{BODY * 20}</div>'
+    assert main_text(page) == "\n".join([TEXT] * articles)

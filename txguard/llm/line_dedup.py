@@ -5,7 +5,12 @@ This is a segment-partition edit join. Two lines repeat each other if at most
 segment more than that, so one of them must stand unchanged in any near copy, close
 to its old place. Segments are indexed by their hash with the length of their line;
 a line then probes for those of lines as long as it or up to ``EDITS`` shorter.
-Lines that meet are verified with a banded bit-parallel edit distance.
+Lines that meet are verified with a banded bit-parallel edit distance, unless a count of
+their characters already tells them apart.
+
+Lines can be linked in a long chain, as numbered ones are. The first line of a chain stays,
+and only lines within ``EDITS`` of that one are dropped for it. Other lines of the chain stay
+too, once each. So every dropped line has a near copy that is kept.
 
 Equal lines count once. A bit table of fixed size says which probes can hit at all;
 only these are shuffled, and only lines that meet others are read again. When the
@@ -13,7 +18,7 @@ table fills up, more probes are shuffled and the result stays the same.
 
 White space at both ends of a line doesn't count, and blank lines never repeat. Lines
 of fewer than ``SHORTEST`` characters repeat each other only if they are equal: a few
-edits make another heading or list item of them. Of repeated lines the first stays, by doc_id and line number; a
+edits make another heading or list item of them. The first line is that of the least doc_id and line number; a
 null doc_id comes last. Rows that repeat both doc_id and text share their decisions.
 Null and empty texts have no lines.
 """
@@ -22,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txguard.llm.blocks import Opener, cut_groups, link_groups
@@ -247,15 +252,51 @@ def within_edits(one: np.ndarray, other: np.ndarray, most: int = EDITS) -> bool:
     return distance <= most
 
 
+def _counts(lines: list[np.ndarray]) -> np.ndarray:
+    """How often each of 64 kinds of characters stands in each line."""
+    row = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+    letters = np.concatenate([*lines, np.zeros(0, np.uint32)]).astype(np.int64) % 64
+    return np.bincount(row * 64 + letters, minlength=64 * len(lines)).reshape(-1, 64).astype(np.int32)
+
+
 def _opener() -> Opener:
     def open_lines(raw: list[bytes]):
         lines = [np.frombuffer(r, dtype=np.uint32) for r in raw]
-        near = lambda line, among: np.array([j for j in among if within_edits(line, lines[j])], dtype=np.int64)
-        return (lambda i, among: near(lines[i], among.tolist()),
-                lambda content: near(np.frombuffer(content, dtype=np.uint32), range(len(lines))))
+        counts = _counts(lines)
+
+        def near(line: np.ndarray, own: np.ndarray, among: np.ndarray) -> np.ndarray:
+            # An edit changes two counts by one at most.
+            among = among[np.abs(counts[among] - own).sum(axis=1) <= 2 * EDITS]
+            return np.array([j for j in among.tolist() if within_edits(line, lines[j])], dtype=np.int64)
+
+        def asked(content: bytes) -> np.ndarray:
+            line = np.frombuffer(content, dtype=np.uint32)
+            return near(line, _counts([line])[0], np.arange(len(lines)))
+
+        return lambda i, among: near(lines[i], counts[i], among), asked
     return open_lines
 
 
+def _place() -> Column:
+    return F.struct(F.col("doc_id").isNull(), "doc_id", "line")
+
+
+def _near_first(docs: DataFrame, lines: DataFrame, chains: DataFrame) -> DataFrame:
+    """(id, first) of each line within ``EDITS`` of the first line of its chain (node, root)."""
+    places = lines.join(chains.select(F.col("node").alias("id"), "root"), "id").groupBy("id", "root").agg(F.min(_place()).alias("place"))
+    members = materialize(places.join(_line_texts(docs, _bits(chains, "node")), "id"))
+    headed = with_group(members, ["root"], "id", head=(F.min(F.struct("place", "id", "content")), "min")).select(
+        "id", "content", F.col("head")["id"].alias("first"), F.col("head")["content"].alias("first_content"))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [within_edits(np.frombuffer(a.as_py(), dtype=np.uint32), np.frombuffer(b.as_py(), dtype=np.uint32))
+                    for a, b in zip(batch["content"], batch["first_content"])]
+            yield batch.select(["id", "first"]).filter(pa.array(near, pa.bool_()))
+
+    return headed.mapInArrow(check, "id long, first long")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """A row for each line of ``docs`` (doc_id, text) that repeats an earlier one: doc_id, ``row`` (the
     text's hash), ``line`` (its number from 0), and keep_id and keep_line, where the first one stands."""
@@ -271,11 +312,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     groups = materialize(cut_groups(materialize(met.select("id", "n", "home")), BLOCK_CHARS))
     edges = link_groups(groups, groups.select("id", "n", "home", "block").limit(0),
                         lambda ids: _line_texts(docs, _bits(ids, "id")), _opener(), BLOCK_CHARS)
-    roots = materialize(components(edges).where("node != root"))
-    classes = lines.drop("keys", "n").join(roots, lines["id"] == roots["node"], "left").withColumn(
+    near = materialize(_near_first(docs, lines, materialize(components(edges))))
+    classes = lines.drop("keys", "n").join(near.withColumnRenamed("first", "root"), "id", "left").withColumn(
         "root", F.coalesce("root", "id"))
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "line")
-    first = with_group(classes, ["root"], "row", count=(F.count(F.lit(1)), "sum"), first=(F.min(place), "min"))
+    first = with_group(classes, ["root"], "row", count=(F.count(F.lit(1)), "sum"), first=(F.min(_place()), "min"))
     kept = F.col("doc_id").eqNullSafe(F.col("first")["doc_id"]) & (F.col("line") == F.col("first")["line"])
     return first.where("count > 1").where(~kept).select(
         "doc_id", "row", "line", F.col("first")["doc_id"].alias("keep_id"), F.col("first")["line"].alias("keep_line"))

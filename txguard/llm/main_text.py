@@ -4,13 +4,15 @@ A page is read as a stream of parser events and cut into lines, one for each blo
 of text. A line's ratio is its characters for each tag in it. The ratios are smoothed
 with a Gaussian, so that a short line between long ones counts as one of them, and
 lines above a threshold (the spread of the ratios, or half their mean if that is
-less) are content. An article that holds most of the content is taken whole. Other
-pages give the innermost container around all content lines, whatever their share of
+less) are content. Articles that together hold most of the content are all taken whole.
+Other pages give the innermost container around all content lines, whatever their share of
 the text; lines that are mostly links don't widen it. It is taken from the first to the
 last content line and on at both ends, up to a list of links.
 
 Menus, sidebars, forms, notices, adverts, reader comments and the page's header and
-footer are left out by their tags and class names, and so are scripts and styles.
+footer are left out by their tags and class names, and so are scripts and styles. Forms,
+asides and elements marked by a class name alone stay if they hold more than half of the
+page's text, comments aside, and no article stands outside them: then they wrap the page.
 Null, empty and text-free pages give an empty text. Unclosed tags are closed where
 the next block begins; a tag that the end of a page cuts off is dropped.
 """
@@ -32,21 +34,40 @@ _ARTICLES = frozenset(["article", "main"])
 _LEFT_OUT = frozenset("""script style noscript template head title nav aside footer form button select textarea iframe
     svg canvas object menu dialog""".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: What may turn out to wrap the whole page.
+_WRAPPERS = frozenset("form aside dialog".split())
 #: Parts of class names and ids that mark what is no main text.
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter"
-    r"|menu|nav|navbar|navigation|breadcrumbs?|sidebar|related|share|social|comments?|disqus|respond|footer|masthead)(?:$|[\s_-])",
-    re.IGNORECASE)
+_NAMES = frozenset("""ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup
+    modal newsletter menu nav navbar navigation breadcrumb breadcrumbs sidebar related share social footer masthead""".split())
+_COMMENTS = frozenset("comment comments disqus respond".split())
+#: With these, a class name tells of the page's state or layout: has-sidebar, comments-open.
+_STATES = frozenset("has no with without is show hide open opened closed on off enabled disabled active".split())
 _SPREAD = 2.0
 
 
+def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether class names or an id mark an element as no main text, and as comments."""
+    if tag in ("html", "body", *_ARTICLES):
+        return False, False
+    names = [set(re.split("[_-]+", name.lower())) for key, value in attrs if key in ("class", "id", "role") and value
+             for name in value.split()]
+    parts = set().union(*(name for name in names if not name & _STATES))
+    return bool(parts & (_NAMES | _COMMENTS)), bool(parts & _COMMENTS)
+
+
 class _Lines(HTMLParser):
     """Collects (text, tags, containers around it, whether it is mostly links) of each block of text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
-        self.open: list[tuple[str, bool]] = []
+        #: Tag, whether it hides its text, and whether it only does so unless it wraps the page.
+        self.open: list[tuple[str, bool, bool]] = []
+        #: For each element that may wrap the page: the one around it, and whether it holds comments.
+        self.wrappers: list[tuple[int, bool]] = []
+        self.inside = [-1]
+        self.wrapper_of: list[int] = []
+        self.article_outside = False
         self.around: list[int] = []
         self.kinds: list[str] = []
         self.text: list[str] = []
@@ -56,6 +77,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.lines.append((text, self.tags, tuple(self.around), 2 * self.linked > len(text.replace(" ", ""))))
+            self.wrapper_of.append(self.inside[-1])
         self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -71,11 +93,18 @@ class _Lines(HTMLParser):
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
         inside = any(self.kinds[i] in _ARTICLES for i in self.around)
-        hide = tag in _LEFT_OUT or tag == "header" and not inside or tag not in ("html", "body", *_ARTICLES) and any(
-            value and _NAMES.search(value) for name, value in attrs if name in ("class", "id", "role"))
+        marked, comments = _marks(tag, attrs)
+        hide = tag in _LEFT_OUT or tag == "header" and not inside or marked
+        wraps = hide and tag in _BLOCKS | _WRAPPERS and (tag in _WRAPPERS or tag not in _LEFT_OUT and tag != "header")
+        if tag in _ARTICLES and not self.hidden and self.inside[-1] < 0:
+            self.article_outside = True
         if hide or tag in _CONTAINERS or self.hidden or tag in _BLOCKS:
-            self.open.append((tag, hide))
-            self.hidden += hide
+            self.open.append((tag, hide and not wraps, wraps))
+            self.hidden += hide and not wraps
+            if wraps:
+                around = self.inside[-1]
+                self.wrappers.append((around, comments or around >= 0 and self.wrappers[around][1]))
+                self.inside.append(len(self.wrappers) - 1)
             if tag in _CONTAINERS:
                 self.around.append(len(self.kinds))
                 self.kinds.append(tag)
@@ -86,10 +115,12 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag == "a":
             self.in_link = False
-        if any(tag == name for name, _ in self.open):
+        if any(tag == name for name, *_ in self.open):
             while True:
-                name, hide = self.open.pop()
+                name, hide, wraps = self.open.pop()
                 self.hidden -= hide
+                if wraps:
+                    self.inside.pop()
                 if name in _CONTAINERS:
                     self.around.pop()
                 if name == tag:
@@ -101,6 +132,21 @@ class _Lines(HTMLParser):
             if self.in_link:
                 self.linked += len("".join(data.split()))
 
+    def shown(self) -> list[tuple[str, int, tuple[int, ...], bool]]:
+        """The lines that no element around them hides."""
+        held = [0] * (len(self.wrappers) + 1)  # the last one is for text outside
+        for (text, *_), wrapper in zip(self.lines, self.wrapper_of):
+            held[wrapper] += len(text)
+        half = (held[-1] + sum(n for n, (_, comments) in zip(held, self.wrappers) if not comments)) / 2
+        wraps = [False] * len(self.wrappers) + [True]
+        for i in reversed(range(len(self.wrappers))):
+            around, comments = self.wrappers[i]
+            wraps[i] = held[i] > half and not comments and not self.article_outside
+            held[around] += held[i] * wraps[i]
+        for i, (around, _) in enumerate(self.wrappers):
+            wraps[i] &= wraps[around]
+        return [line for line, wrapper in zip(self.lines, self.wrapper_of) if wraps[wrapper]]
+
 
 def _content(ratios: np.ndarray) -> np.ndarray:
     """Which lines are content, by their smoothed ratios."""
@@ -144,21 +190,22 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.shown()
+    if not lines:
         return ""
-    content = np.flatnonzero(_content(np.array([len(text) / max(tags, 1) for text, tags, *_ in page.lines], dtype=float)))
+    content = np.flatnonzero(_content(np.array([len(text) / max(tags, 1) for text, tags, *_ in lines], dtype=float))).tolist()
+    # The outermost article or main element around each line.
+    article = [next((box for box in line[2] if page.kinds[box] in _ARTICLES), None) for line in lines]
+    whole = sum(len(lines[i][0]) for i in content)
+    if 2 * sum(len(lines[i][0]) for i in content if article[i] is not None) >= whole:
+        return "\n".join(line[0] for line, box in zip(lines, article) if box is not None)
     mass: dict[int, int] = {}
-    for i in content.tolist():
-        for box in page.lines[i][2]:
-            mass[box] = mass.get(box, 0) + len(page.lines[i][0])
-    whole = sum(len(page.lines[i][0]) for i in content.tolist())
-    region = max((box for box, chars in mass.items() if chars >= 0.9 * whole), default=None)
-    articles = [box for box in mass if page.kinds[box] in _ARTICLES and mass[box] >= 0.5 * whole]
-    if articles:
-        region, first, last = min(articles), 0, len(page.lines)
-    else:
-        region, first, last = _around_content(page.lines, content.tolist(), region)
-    return "\n".join(text for i, (text, _, around, _) in enumerate(page.lines)
+    for i in content:
+        for box in lines[i][2]:
+            mass[box] = mass.get(box, 0) + len(lines[i][0])
+    densest = max((box for box, chars in mass.items() if chars >= 0.9 * whole), default=None)
+    region, first, last = _around_content(lines, content, densest)
+    return "\n".join(text for i, (text, _, around, _) in enumerate(lines)
                      if first <= i <= last and (region is None or region in around))
 
 
