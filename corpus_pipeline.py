@@ -1,7 +1,7 @@
 """Turns raw documents into a clean, mixed training corpus, stage by stage.
 
-Each stage reads what the one before it wrote, so a restart after a failure only
-repeats the stage that failed.
+Each stage reads what the one before it wrote. A run that is given a name can be started
+again after a failure: stages that it finished are not repeated.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,7 @@ from txguard.llm.exact_dedup import drop_copies
 from txguard.llm.jaccard_join import drop_near_copies
 from txguard.llm.source_mixing import mix_documents
 from txguard.llm.toxicity import drop_toxic, labelled_texts
+from txguard.sources.exports import table_exists
 from txguard.sources.workspace import job_dir
 
 
@@ -50,10 +51,13 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of ``data_dir`` after all stages."""
-    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), job_dir(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The documents of ``data_dir`` after all stages. With the ``run_id`` of a run that
+    failed, it goes on where that run stopped; a new folder needs a new one."""
+    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), job_dir(spark, "corpus", run_id)
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        if not table_exists(spark, f"{folder}/{name}_done", "json"):
+            stage(spark, docs, data_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
+            spark.range(1).write.mode("overwrite").json(f"{folder}/{name}_done")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
