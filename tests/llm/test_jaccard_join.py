@@ -70,6 +70,16 @@ def test_one_document_of_each_component_stays(spark):
     assert drop_near_copies(docs.where("doc_id > 9")).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    same = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
+    rows = [(1, same), (1, same + " 1"), (1, "a wholly different text of some length"), (2, same + " 2"),
+            (None, "k l m n o p q r s t u v w x y z a b c d e f g"), (None, "k l m n o p q r s t u v w x y z a b c d e f g h"),
+            (None, None), (3, "short")]
+    stays = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(stays) == 5
+    assert sorted(str(r["doc_id"]) for r in stays) == ["1", "1", "3", "None", "None"]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (900, 101)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

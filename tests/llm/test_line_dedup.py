@@ -99,7 +99,8 @@ def test_many_lines_with_a_common_part():
 
 
 def test_short_lines_repeat_only_if_equal(spark):
-    docs = spark.createDataFrame([(1, "Read more\n\n-"), (2, " Read more\n\nRead mere"), (3, "-\nown")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "Read more\n\n-", 1), (2, " Read more\n\nRead mere", 2), (3, "-\nown", 3)],
+                                 "doc_id long, text string, _row int")
     left = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in drop_repeated_lines(docs).collect()}
     assert left == {1: ("Read more\n\n-", []), 2: ("\nRead mere", [0]), 3: ("own", [0])}
 

@@ -50,6 +50,14 @@ def test_rows_follow_the_weights_until_a_source_runs_out(spark):
     assert got[-1]["source"] == "big"
 
 
+def test_columns_with_any_names_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a", "mine", 5, 6, 7, 8), (2, "b", None, 6, 7, 8, 9)],
+                                 "doc_id long, source string, _source string, Slot int, slot_in int, _rank int, row int")
+    got = mix_sources(docs, block=1)
+    assert got.columns == ["doc_id", "source", "_source", "Slot_in_in", "slot_in", "_rank", "row", "slot", "position", "on_target"]
+    assert sorted(tuple(r)[:7] for r in got.collect()) == sorted(map(tuple, docs.collect()))
+
+
 def test_odd_tables(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, source string")).count() == 0
     twice = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, source string")

@@ -213,6 +213,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``docs`` (doc_id, text, any others) with one document, the smallest id, of each component."""
-    away = similar_sets(docs, width, percent).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(away, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` (doc_id, text, any others) with one document, the smallest id, of each component.
+
+    Each pair of id and text is judged on its own, so texts that share an id or have none don't
+    share their fate. A null id comes last. Rows that repeat both id and text are one document.
+    """
+    mark = F.xxhash64("text")
+    rows = docs.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", mark.alias("mark")).alias("doc_id"), "text")
+    away = similar_sets(rows, width, percent).where("component_id != doc_id").select("doc_id").distinct()
+    whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), mark.alias("mark"))
+    return whole.join(away, whole["id"].eqNullSafe(away["doc_id"]["doc_id"]) & (whole["mark"] == away["doc_id"]["mark"]),
+                      "left_anti").select("row.*")

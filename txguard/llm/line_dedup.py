@@ -324,14 +324,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, any others) with only the first of lines that repeat, and ``dropped_lines``,
     the numbers of those that went."""
-    dropped = repeated_lines(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row")).agg(
+    dropped = repeated_lines(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_mark")).agg(
         F.sort_array(F.collect_set("line")).alias("dropped_lines"))
-    columns = [c for c in docs.columns if c != "dropped_lines"]
-    joined = docs.select(columns).join(
-        dropped, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_row")), "left")
-    left = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> NOT array_contains(dropped_lines, i)), '\\n')")
-    return joined.withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(left)).select(
-        *columns, F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
+    columns = [c for c in docs.columns if c.lower() != "dropped_lines"]
+    rows = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
+    joined = rows.join(dropped, F.col("_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("_text") == F.col("_mark")), "left")
+    left = F.expr("array_join(filter(split(_text, '\\n'), (x, i) -> NOT array_contains(dropped_lines, i)), '\\n')")
+    text = F.when(F.col("dropped_lines").isNull(), F.col("_text")).otherwise(left)
+    return joined.select(*[text.alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in columns],
+                         F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

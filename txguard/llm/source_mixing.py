@@ -111,10 +111,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     ``weights`` gives the target weight of every source (null is one too); without it, a source's
     weight is its number of rows to the power ``flatten``. No row is dropped: what is left when
     other sources have run out comes last. Repeated rows and ids are rows like others. An empty
-    table gives an empty one. The sources, not the rows, must fit the driver.
+    table gives an empty one. Columns that have the names of new ones get ``_in`` at their end.
+    The driver walks through the blocks once, at about two microseconds each: with very many rows,
+    take larger blocks.
     """
-    names = {c: f"{c}_in" for c in docs.columns if c in ("slot", "position", "on_target")}
-    docs = docs.withColumnsRenamed(names)
+    taken, own = {c.lower() for c in docs.columns}, []
+    for name in docs.columns:
+        while name.lower() in ("slot", "position", "on_target") or name not in docs.columns and name.lower() in taken:
+            name += "_in"
+        taken.add(name.lower())
+        own.append(name)
+    docs = docs.toDF(*own)
     counts = {r["source"]: r["n"] for r in docs.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     goal = {s: float(n) ** flatten for s, n in counts.items()} if weights is None else dict(weights)
     if missing := [s for s in counts if not goal.get(s, 0) > 0]:
@@ -122,13 +129,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     places = _places(docs.sparkSession, {s: -(-n // block) for s, n in counts.items()}, goal)
 
     source = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    keyed = docs.withColumns({"_source": source, "_key": F.xxhash64(F.col("doc_id"), F.lit("mix"))})
-    ranked = rank_within(keyed, ["_source"], ["_key", "doc_id"], hash_bucket(F.col("_key"), RANGE_BITS), "_rank")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), source.alias("_source"),
+                        F.xxhash64(F.col("doc_id"), F.lit("mix")).alias("_key"))
+    ranked = rank_within(keyed, ["_source"], ["_key", "_id"], hash_bucket(F.col("_key"), RANGE_BITS), "_rank")
     number = F.floor((F.col("_rank") - 1) / block).cast("long")
     placed = ranked.withColumn("_block", number).join(
         places, (F.col("_source") == F.col("_mixed")) & (F.col("_block") == F.col("_number")))
     return placed.select(
-        *docs.columns, "slot", (F.col("slot") * block + (F.col("_rank") - 1) % block).alias("position"), "on_target")
+        "row.*", "slot", (F.col("slot") * block + (F.col("_rank") - 1) % block).alias("position"), "on_target")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
