@@ -13,8 +13,9 @@ from txguard.functions.parsing import parse_number
 from txguard.operators import cleaning, features, registry, sampling, scaling
 from txguard.operators.ranking import rank_within
 from txguard.operators.training_data import build_training_dataset as build_dataset
-from txguard.schema import COMPLETE_EXPORT_BYTES, DEFAULT_SEED, FULL_FEATURES, REGISTRY_FLAGS, SCALED_FEATURES
-from txguard.sources import exports, tables, workspace
+from txguard.schema import (BUSINESS_COLUMNS, COMPLETE_CSV_BYTES, COMPLETE_EXPORT_BYTES, DEFAULT_SEED, FULL_FEATURES,
+                            REGISTRY_FLAGS, SCALED_FEATURES)
+from txguard.sources import csv_exports, exports, tables, workspace
 from txguard.sources.registry_store import read_registry, store_registry
 
 
@@ -31,6 +32,26 @@ def discover_parts(spark: SparkSession, data_dir: str, min_bytes: int = COMPLETE
     return exports.discover_parts(tables.txn_files(spark, data_dir), min_bytes)
 
 
+def read_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     min_bytes: int = COMPLETE_CSV_BYTES) -> DataFrame:
+    """One row of text for each good record of the complete raw CSV files.
+
+    Writes three tables under ``out_dir``: ``records``, everything read from the files;
+    ``headers``, the files that lack a column, with its name; and ``quarantine``, the
+    records left out, with the reason.
+    """
+    out = out_dir or workspace.job_dir(spark, "csv_exports")
+    files = tables.csv_exports(spark, data_dir).where(csv_exports.is_complete(F.octet_length("content"), min_bytes))
+    csv_exports.export_records(files).write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    bad = F.col("reason").isNotNull()
+    records.where(bad & (F.col("record_no") == 0)).select("file_name", F.col("fields").alias("missing_columns")).write.mode(
+        "overwrite").parquet(f"{out}/headers")
+    records.where(bad & (F.col("record_no") > 0)).select("file_name", "record_no", "line_no", "reason", "fields").write.mode(
+        "overwrite").parquet(f"{out}/quarantine")
+    return records.where(~bad & (F.col("record_no") > 0)).select("file_name", "record_no", *BUSINESS_COLUMNS)
+
+
 def ingest_txn_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loads complete export files into typed and quarantine tables; returns both."""
     out = out_dir or workspace.job_dir(spark, "ingest")

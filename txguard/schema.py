@@ -72,6 +72,8 @@ INT_FEATURES = [
 EXPORT_SUFFIX = ".csv"
 EXPORT_MARKER = "-part-"
 COMPLETE_EXPORT_BYTES = 120 * 1024 * 1024
+# The same limit for small exports that are kept as text in a table.
+COMPLETE_CSV_BYTES = 64 * 1024
 
 # Default seed of every random choice.
 DEFAULT_SEED = 42

@@ -11,6 +11,7 @@ TXN_FILES = "txn_files"
 PRIOR_REGISTRY = "prior_registry"
 HOLDOUT_SCORES = "holdout_scores"
 SCORE_REQUESTS = "score_requests"
+CSV_EXPORTS = "csv_exports"
 
 TXN_ROW_COLUMNS = [
     "row_key", "source_file", "line_no", "step", "type", "amount", "nameOrig",
@@ -60,6 +61,12 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*cols)
 
 
+def csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = read_table(spark, data_dir, CSV_EXPORTS)
+    check_columns(df, ["file_name", "content"], CSV_EXPORTS)
+    return df.select("file_name", "content")
+
+
 def check_columns(df: DataFrame, required: list[str], what: str) -> None:
     missing = [c for c in required if c not in df.columns]
     if missing:
