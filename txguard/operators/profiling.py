@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from txguard.operators.features import class_label
+from txguard.operators.quantiles import exact_quantiles, value_counts
 from txguard.schema import CLEAN_COLUMNS, DOUBLE_COLUMNS, LARGE_AMOUNT
+from txguard.sources.workspace import materialize
 
 # Columns of the correlation matrix, in report order.
 CORRELATION_COLUMNS = [
@@ -102,34 +104,45 @@ def diagnose_transactions(features: DataFrame, limit: float = LARGE_AMOUNT) -> D
     return cons_long.unionByName(by_type).unionByName(by_flag).unionByName(large)
 
 
-def numeric_summary(clean: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
+def numeric_summary(clean: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles per money/step column.
 
-    Exact quartiles use ``percentile`` (linear interpolation between the two
-    nearest ranks), whose state grows with the distinct values of a column;
-    ``approx`` switches to ``percentile_approx``, whose state is bounded by
-    ``accuracy`` and whose rank error is at most count / accuracy.
+    Rows are counted once for each column and value; all figures come from these counts. A
+    quartile between two rows is interpolated.
     """
+    long = clean.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("col"), F.col(c).cast("double").alias("value")) for c in DOUBLE_COLUMNS])).alias("s")).select("s.*")
+    counts = materialize(value_counts(long, ["col"], "value"))
+    x, n = F.col("value"), F.col("n")
+    base = counts.groupBy("col").agg(F.sum("n").alias("count"), (F.sum(x * n) / F.sum(n)).alias("mean"),
+                                     F.min(x).alias("min"), F.max(x).alias("max"))
+    # One row per column on the small side of each join.
+    apart = counts.join(F.broadcast(base.select("col", "mean")), "col")
+    spread = apart.groupBy("col").agg(F.sqrt(F.try_divide(
+        F.sum(n * (x - F.col("mean")) ** 2), F.sum(n) - F.lit(1))).alias("stddev"))
+    names = counts.sparkSession.createDataFrame([(c,) for c in DOUBLE_COLUMNS], "col string")
+    out = names
+    for figures in (base, spread, exact_quantiles(counts, ["col"], "value", [0.25, 0.5, 0.75])):
+        out = out.join(F.broadcast(figures), "col", "left")
+    return out.select(
+        "col", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), *[F.bround(c, 2).alias(name) for name, c in (
+            ("mean", F.col("mean")), ("stddev", F.col("stddev")), ("min", F.col("min")), ("q25", F.col("q")[0]),
+            ("q50", F.col("q")[1]), ("q75", F.col("q")[2]), ("max", F.col("max")))])
+
+
+def numeric_summary_approx(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """As ``numeric_summary``, unrounded and in one pass, with quartiles whose rank is off by count / accuracy at most."""
     aggs = []
     for c in DOUBLE_COLUMNS:
         x = F.col(c)
-        q = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approx
-             else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
         aggs.append(F.struct(
             F.lit(c).alias("col"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), q.alias("q"),
-            F.max(x).alias("max")).alias(c))
-    wide = clean.agg(*aggs)
-    rows = wide.select(F.explode(F.array(*[F.col(c) for c in DOUBLE_COLUMNS])).alias("s")).select("s.*")
-
-    def fmt(c: Column) -> Column:
-        c = c.cast("double")
-        return c if approx else F.bround(c, 2)
-    return rows.select(
-        "col", "count", fmt(F.col("mean")).alias("mean"), fmt(F.col("stddev")).alias("stddev"),
-        fmt(F.col("min")).alias("min"), fmt(F.col("q")[0]).alias("q25"),
-        fmt(F.col("q")[1]).alias("q50"), fmt(F.col("q")[2]).alias("q75"),
-        fmt(F.col("max")).alias("max"))
+            F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"),
+            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("q"), F.max(x).alias("max")).alias(c))
+    rows = clean.agg(*aggs).select(F.explode(F.array(*[F.col(c) for c in DOUBLE_COLUMNS])).alias("s")).select("s.*")
+    return rows.select("col", "count", *[c.cast("double").alias(name) for name, c in (
+        ("mean", F.col("mean")), ("stddev", F.col("stddev")), ("min", F.col("min")), ("q25", F.col("q")[0]),
+        ("q50", F.col("q")[1]), ("q75", F.col("q")[2]), ("max", F.col("max")))])
 
 
 def correlation_matrix(features: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
@@ -167,9 +180,8 @@ def target_correlation(matrix: DataFrame, target: str = "isFraud") -> DataFrame:
 
 def amount_box_stats(clean: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count of amount per class."""
-    labelled = clean.select(class_label().alias("class_label"), "amount").where(F.col("amount").isNotNull())
-    quart = labelled.groupBy("class_label").agg(
-        F.percentile("amount", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+    labelled = materialize(value_counts(clean.select(class_label().alias("class_label"), "amount"), ["class_label"], "amount"))
+    quart = exact_quantiles(labelled, ["class_label"], "amount", [0.25, 0.5, 0.75])
     quart = quart.select("class_label", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3"))
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
@@ -182,7 +194,7 @@ def amount_box_stats(clean: DataFrame) -> DataFrame:
         F.min(F.when(a >= F.col("_lo"), a)).alias("lower_whisker"),
         F.max(F.when(a <= F.col("_hi"), a)).alias("upper_whisker"),
         # Amounts outside the fences are exactly those outside the whiskers.
-        F.count_if((a < F.col("_lo")) | (a > F.col("_hi"))).alias("outliers"))
+        F.coalesce(F.sum(F.when((a < F.col("_lo")) | (a > F.col("_hi")), F.col("n"))), F.lit(0)).alias("outliers"))
     return quart.drop("_lo", "_hi").join(whisk, "class_label").select(
         "class_label", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
 

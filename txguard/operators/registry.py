@@ -4,10 +4,9 @@ The registry is a table of distinct ``(role, name)`` pairs: senders
 (``orig``) and receivers (``dest``) seen in legitimate transactions. It grows
 with the transaction table (one entry per distinct account), so it is never
 force-broadcast. Membership is a left join against the distinct names of one
-role: the de-duplicating aggregate already hash-partitions the names, so the
-join reuses that partitioning, and adaptive execution broadcasts the names
-when their measured size is small or splits skewed keys (a merchant that
-receives a large share of all payments) otherwise.
+role. Adaptive execution broadcasts the names when their measured size is small;
+otherwise it splits the rows of a name that stands in many of them, such as a
+merchant that receives a large share of all payments (see ``per_name``).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,9 +29,18 @@ def registry_build(clean: DataFrame) -> DataFrame:
     return registry_entries(clean.where(F.col("isFraud") == 0)).distinct()
 
 
+def per_name(rows: DataFrame, *figures: Column) -> DataFrame:
+    """Each ``name`` of ``rows`` that is not NULL, with figures over its rows, ready to be joined by name.
+
+    Grouping by the name alone would let the join take over the partitioning of the names, and
+    adaptive execution only splits the rows of a hot name where both sides are shuffled for the join.
+    """
+    named = rows.where(F.col("name").isNotNull()).withColumn("_hash", F.xxhash64("name"))
+    return (named.groupBy("name", "_hash").agg(*figures) if figures else named.select("name", "_hash").distinct()).drop("_hash")
+
+
 def role_names(registry: DataFrame, role: str) -> DataFrame:
-    return (registry.where(F.col("role") == role).select("name")
-            .where(F.col("name").isNotNull()).distinct())
+    return per_name(registry.where(F.col("role") == role).select("name"))
 
 
 def flag_membership(df: DataFrame, name_col: str, names: DataFrame, flag: str) -> DataFrame:

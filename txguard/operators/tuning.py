@@ -103,7 +103,8 @@ def setting_text(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 
 
-def _run(tasks, workers: int):
+def run_all(tasks, workers: int = 4) -> list:
+    """The results of some functions, a few of which run at a time."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(lambda t: t(), tasks))
 
@@ -136,7 +137,7 @@ def random_search_cv(train: DataFrame, features: list[str], families: list[str],
                     return scored.agg(F.avg(right)).first()[0]
                 tasks.append(task)
                 keys.append((family, setting_text(params), order, k))
-    accs = _run(tasks, workers)
+    accs = run_all(tasks, workers)
     rows = [(f, s, o, k, a) for (f, s, o, k), a in zip(keys, accs)]
     df = spark.createDataFrame(rows, "model string, setting string, draw int, fold int, acc double")
     mean = df.groupBy("model", "setting", "draw").agg(F.avg("acc").alias("cv_accuracy"))
@@ -163,7 +164,7 @@ def fit_tune_refit(split: DataFrame, candidates: list[tuple[str, int, dict]], fe
             refit = models.fit_model(train_rows, s, features, seed)
             return first, refit
         return run
-    fitted = _run([task(f, c, p) for f, c, p in candidates], workers)
+    fitted = run_all([task(f, c, p) for f, c, p in candidates], workers)
     parts, refits = [], {}
     for (family, cand, _), (first, refit) in zip(candidates, fitted):
         parts.append(_scored(first, val_rows, family, cand, "validation"))

@@ -146,7 +146,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.numeric_summary(_clean(spark, data_dir), approx=True)
+    return profiling.numeric_summary_approx(_clean(spark, data_dir))
 
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -560,3 +560,23 @@ ORACLE_SQL.update({
     "refresh_account_registry": REFRESH_ACCOUNT_REGISTRY_SQL,
     "standard_scale": STANDARD_SCALE_SQL,
 })
+
+REGISTRY_COVERAGE_SQL = f"""WITH {CLEAN_CTE}, f AS (
+  SELECT type, coalesce(nameOrig IN (SELECT name FROM prior_registry WHERE role = 'orig'), false) AS o,
+         coalesce(nameDest IN (SELECT name FROM prior_registry WHERE role = 'dest'), false) AS d FROM clean)
+SELECT type, count(*) AS rows, count(*) FILTER (WHERE o) AS sender_known, count(*) FILTER (WHERE d) AS receiver_known,
+  count(*) FILTER (WHERE o OR d) AS either_known, count(*) FILTER (WHERE o OR d) / count(*) AS coverage
+FROM f GROUP BY type"""
+
+FAIRNESS_BY_TYPE_SQL = f"""WITH ch AS ({CHOOSE_CANDIDATE_SQL}), t AS ({NORMALIZE_TYPE_SQL}),
+r AS (SELECT s.model, t.type, s.isFraud, CAST(s.p >= ch.threshold AS INT) AS alarm
+  FROM holdout_scores s JOIN ch USING (model, candidate) JOIN t USING (row_key) WHERE s.split = 'test'),
+m AS (SELECT model, avg(alarm) FILTER (WHERE isFraud = 1) AS recall_all, avg(alarm) FILTER (WHERE isFraud = 0) AS false_all
+  FROM r GROUP BY model),
+g AS (SELECT model, type, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) AS fraud,
+  avg(alarm) FILTER (WHERE isFraud = 1) AS recall, avg(alarm) FILTER (WHERE isFraud = 0) AS false_positive_rate
+  FROM r GROUP BY model, type)
+SELECT model, type, rows, fraud, recall, false_positive_rate, recall - recall_all AS recall_gap,
+  false_positive_rate - false_all AS false_positive_gap FROM g JOIN m USING (model)"""
+
+ORACLE_SQL.update({"registry_coverage": REGISTRY_COVERAGE_SQL, "fairness_by_type": FAIRNESS_BY_TYPE_SQL})

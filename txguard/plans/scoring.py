@@ -14,9 +14,8 @@ SCORE_COLUMNS = ["request_id", "position", "transaction_type", "amount", "is_fra
                  "fraud_probability", "risk_level", "model", "reason"]
 
 
-def score_records(records: DataFrame, b: bundles.Bundle) -> tuple[DataFrame, DataFrame]:
-    """(scored rows, rejected rows) of parsed request records, both in the output layout."""
-    routed = rq.routed_records(records)
+def request_features(routed: DataFrame, b: bundles.Bundle) -> DataFrame:
+    """The records of ``routed`` that can be scored, with the features of the bundle's model."""
     accepted = routed.where(F.col("reason").isNull())
     txns = accepted.select(
         "request_id", "position", "step", F.upper(F.regexp_replace("type", r"(?U)^\s+|\s+$", "")).alias("type"),
@@ -26,7 +25,13 @@ def score_records(records: DataFrame, b: bundles.Bundle) -> tuple[DataFrame, Dat
         F.col("raw_type").alias("transaction_type"), F.col("amount").alias("request_amount"))
     if b.uses_registry:
         txns = registry.add_registry_flags(txns, b.registry)
-    scored = models.score(b.model, with_base_features(txns))
+    return with_base_features(txns)
+
+
+def score_records(records: DataFrame, b: bundles.Bundle) -> tuple[DataFrame, DataFrame]:
+    """(scored rows, rejected rows) of parsed request records, both in the output layout."""
+    routed = rq.routed_records(records)
+    scored = models.score(b.model, request_features(routed, b))
     p = F.col("p")
     scored = scored.select(
         "request_id", "position", "transaction_type", F.col("request_amount").alias("amount"),
