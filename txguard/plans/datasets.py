@@ -15,7 +15,7 @@ from txguard.operators.ranking import rank_within
 from txguard.operators.training_data import build_training_dataset as build_dataset
 from txguard.schema import (BUSINESS_COLUMNS, COMPLETE_CSV_BYTES, COMPLETE_EXPORT_BYTES, DEFAULT_SEED, FULL_FEATURES,
                             REGISTRY_FLAGS, SCALED_FEATURES)
-from txguard.sources import csv_exports, exports, tables, workspace
+from txguard.sources import csv_exports, exports, tables, versions, workspace
 from txguard.sources.registry_store import read_registry, store_registry
 
 
@@ -23,6 +23,13 @@ def _stable_id(*parts) -> str:
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
 
 
+def inputs_id(spark: SparkSession, data_dir: str) -> str:
+    """A name for the complete export files of a folder. It changes when one is added, replaced or removed."""
+    files = tables.txn_files(spark, data_dir).where(csv_exports.is_complete(F.col("size_bytes"), COMPLETE_EXPORT_BYTES))
+    mark = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "size_bytes", "modified_at"))).first()
+    return _stable_id(data_dir, *mark)
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_strict(tables.txn_rows(spark, data_dir))
 
@@ -75,41 +82,44 @@ def _kept(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
 
 def dataset_dir(spark: SparkSession, data_dir: str, ratio: float = 1.0, seed: int = DEFAULT_SEED) -> str:
     """The stored training dataset's folder for these inputs and settings."""
-    return workspace.job_dir(spark, "training_dataset", _stable_id(data_dir, ratio, seed))
+    return workspace.job_dir(spark, "training_dataset", _stable_id(inputs_id(spark, data_dir), ratio, seed))
 
 
-def store_training_dataset(spark: SparkSession, data_dir: str, out_dir: str, ratio: float = 1.0,
-                           seed: int = DEFAULT_SEED) -> DataFrame:
-    """Builds the dataset, writes it with its balance report and registry, reads it back."""
-    kept, names = _kept(spark, data_dir)
+def write_training_dataset(spark: SparkSession, kept: DataFrame, names: list[str], out_dir: str, ratio: float, seed: int) -> str:
+    """Builds the dataset from kept lines and stores it with its balance report and registry; returns its folder."""
     # The kept lines feed the counts, the sampling and the registry: store them once.
-    kept = workspace.materialize(kept)
-    dataset, report, reg = build_dataset(kept, names, ratio, seed)
-    dataset.write.mode("overwrite").parquet(f"{out_dir}/dataset")
-    report.coalesce(1).write.mode("overwrite").json(f"{out_dir}/balance_report")
-    store_registry(reg, f"{out_dir}/registry")
-    return spark.read.parquet(f"{out_dir}/dataset")
+    dataset, report, reg = build_dataset(workspace.materialize(kept), names, ratio, seed)
+    folder = versions.new_version(out_dir)
+    dataset.write.parquet(f"{folder}/dataset")
+    report.coalesce(1).write.json(f"{folder}/balance_report")
+    store_registry(reg, f"{folder}/registry")
+    versions.publish(spark, out_dir, folder)
+    return folder
 
 
-def build_training_dataset(spark: SparkSession, data_dir: str, ratio: float = 1.0,
-                           seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
-    """Balanced, featured training rows of the complete files, rebuilt and stored."""
+def _training_folder(spark: SparkSession, data_dir: str, ratio: float, seed: int, force: bool, out_dir: str | None) -> str:
     out = out_dir or dataset_dir(spark, data_dir, ratio, seed)
-    return store_training_dataset(spark, data_dir, out, ratio, seed)
+    stored = None if force else versions.current(spark, out)
+    if stored and set(REGISTRY_FLAGS) <= set(spark.read.parquet(f"{stored[0]}/dataset").columns):
+        return stored[0]
+    kept, names = _kept(spark, data_dir)
+    return write_training_dataset(spark, kept, names, out, ratio, seed)
 
 
-def cached_dataset(spark: SparkSession, data_dir: str, ratio: float = 1.0, seed: int = DEFAULT_SEED,
-                   force: bool = False, out_dir: str | None = None) -> DataFrame:
-    """The stored training dataset when usable, else rebuilt and stored.
+def build_training_dataset(spark: SparkSession, data_dir: str, ratio: float = 1.0, seed: int = DEFAULT_SEED,
+                           force: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Balanced, featured training rows of the complete files.
 
-    Usable means present, not forced, and holding both registry flag columns.
+    They are stored for these files, ratio and seed, and built again if ``force`` is given or
+    the stored ones lack a registry flag. An ``out_dir`` of the caller's own is not tied to files.
     """
-    out = out_dir or dataset_dir(spark, data_dir, ratio, seed)
-    if not force and exports.table_exists(spark, f"{out}/dataset"):
-        stored = spark.read.parquet(f"{out}/dataset")
-        if all(c in stored.columns for c in REGISTRY_FLAGS):
-            return stored
-    return store_training_dataset(spark, data_dir, out, ratio, seed)
+    return spark.read.parquet(f"{_training_folder(spark, data_dir, ratio, seed, force, out_dir)}/dataset")
+
+
+def cached_dataset(spark: SparkSession, data_dir: str, ratio: float = 1.0, seed: int = DEFAULT_SEED,
+                   force: bool = False, out_dir: str | None = None) -> DataFrame:
+    """The stored training dataset when usable, else rebuilt and stored."""
+    return build_training_dataset(spark, data_dir, ratio, seed, force, out_dir)
 
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +127,7 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    cached_dataset(spark, data_dir)
-    return read_registry(spark, f"{dataset_dir(spark, data_dir)}/registry")
+    return read_registry(spark, f"{_training_folder(spark, data_dir, 1.0, DEFAULT_SEED, False, None)}/registry")
 
 
 def balance_report(spark: SparkSession, data_dir: str, ratio: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -14,11 +14,10 @@ from pyspark.sql.window import Window
 
 from txguard.operators import cleaning, evaluation, features, models, registry, sampling, selection, tuning
 from txguard.plans import datasets
-from txguard.operators.training_data import build_training_dataset
 from txguard.schema import BASE_FEATURES, DEFAULT_SEED, FULL_FEATURES, MODEL_FAMILIES, REGISTRY_FLAGS
 from txguard.sources import bundle as bundles
-from txguard.sources import exports, tables, workspace
-from txguard.sources.registry_store import read_registry, store_registry
+from txguard.sources import exports, tables, versions, workspace
+from txguard.sources.registry_store import read_registry
 
 
 def feature_list(use_registry: bool) -> list[str]:
@@ -28,15 +27,11 @@ def feature_list(use_registry: bool) -> list[str]:
 def _first_file_dir(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> str:
     """The folder of the dataset of the first complete export file, built and stored if absent."""
     files = exports.complete_file_names(tables.txn_files(spark, data_dir))[:1]
-    out = workspace.job_dir(spark, "training_dataset_first", datasets._stable_id(data_dir, files, seed))
-    if not exports.table_exists(spark, f"{out}/dataset"):
-        kept, _ = datasets._kept(spark, data_dir)
-        kept = workspace.materialize(kept.where(F.col("source_file").isin(files)))
-        dataset, report, reg = build_training_dataset(kept, files, 1.0, seed)
-        store_registry(reg, f"{out}/registry")
-        report.coalesce(1).write.mode("overwrite").json(f"{out}/balance_report")
-        dataset.write.mode("overwrite").parquet(f"{out}/dataset")
-    return out
+    out = workspace.job_dir(spark, "training_dataset_first", datasets._stable_id(datasets.inputs_id(spark, data_dir), files, seed))
+    if stored := versions.current(spark, out):
+        return stored[0]
+    kept, _ = datasets._kept(spark, data_dir)
+    return datasets.write_training_dataset(spark, kept.where(F.col("source_file").isin(files)), files, out, 1.0, seed)
 
 
 def split_dataset(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
@@ -145,7 +140,7 @@ def _write_training_outputs(spark: SparkSession, out: str, deployed: str, board:
 
 def fast_training_dir(spark: SparkSession, data_dir: str, use_registry: bool = False,
                       first_file_only: bool = True) -> str:
-    return workspace.job_dir(spark, "train_fast", datasets._stable_id(data_dir, use_registry, first_file_only))
+    return workspace.job_dir(spark, "train_fast", datasets._stable_id(datasets.inputs_id(spark, data_dir), use_registry, first_file_only))
 
 
 def train_fast_candidates(spark: SparkSession, data_dir: str, use_registry: bool = False,
@@ -188,7 +183,7 @@ def train_compare_models(spark: SparkSession, data_dir: str, use_registry: bool
     """Random search per family, best-in-band threshold, ranked by test accuracy;
     writes the metrics table and training report and deploys the winner. Registry
     flags know no validation or test row, unless ``flags_from_all_rows``."""
-    out = out_dir or workspace.job_dir(spark, "train_compare", datasets._stable_id(data_dir, use_registry, seed))
+    out = out_dir or workspace.job_dir(spark, "train_compare", datasets._stable_id(datasets.inputs_id(spark, data_dir), use_registry, seed))
     split = split_dataset(spark, data_dir, seed)
     if flags_from_all_rows:
         reg = datasets.training_registry(spark, data_dir)
@@ -212,15 +207,15 @@ def train_compare_models(spark: SparkSession, data_dir: str, use_registry: bool
 
 
 def deployment_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where training over all complete files puts its winner, and where scoring looks for it."""
-    return workspace.job_dir(spark, "deployed", datasets._stable_id(data_dir))
+    """Where training over all complete files puts its winner, and where scoring looks for it. New files need a new model."""
+    return workspace.job_dir(spark, "deployed", datasets._stable_id(datasets.inputs_id(spark, data_dir)))
 
 
 def deployed_bundle(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> bundles.Bundle:
     """The bundle at ``bundle_dir``, else the deployed winner. Without one, the fixed
     candidates are trained over all complete files."""
     path = bundle_dir or deployment_dir(spark, data_dir)
-    if not exports.table_exists(spark, f"{path}/manifest", "json"):
+    if versions.current(spark, path) is None:
         train_fast_candidates(spark, data_dir, first_file_only=False)
     return bundles.load_bundle(spark, path)
 
