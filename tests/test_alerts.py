@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from txguard.operators import models
 from txguard.plans import alerts
+from txguard.plans.monitoring import score_drift_by_type
+from txguard.plans.requests import parse_request_bodies
 from txguard.plans.scoring import request_features, score_request_batch
 from txguard.plans.training import deployed_bundle
 from txguard.sources import requests as rq
@@ -77,3 +79,28 @@ def test_monitor_counts_each_request_in_its_own_hour(spark, tiny, bundle, scored
     amounts = good[good.is_fraud == 1].groupby("hour").amount.sum().reindex(got.index, fill_value=0.0)
     assert got.alert_amount.tolist() == pytest.approx(amounts.tolist())
     assert monitor_request_stream(spark, tiny).toPandas().scored.sum() == len(good)
+
+
+def test_rejects_are_written_with_their_reasons(spark, tiny, scored, tmp_path):
+    score_request_batch(spark, tiny, out_dir=f"{tmp_path}/scores")
+    rejected = spark.read.parquet(f"{tmp_path}/scores/rejected").toPandas()
+    assert len(rejected) == scored.reason.notna().sum() > 0 and rejected.reason.notna().all()
+    rows = parse_request_bodies(spark, tiny, f"{tmp_path}/parsed").toPandas()
+    unusable = spark.read.parquet(f"{tmp_path}/parsed/rejected").toPandas()
+    assert sorted(unusable.error) == sorted(rows.error.dropna()) and len(unusable) > 0
+
+
+def test_drift_compares_shares_of_each_type(spark, tiny, scored):
+    got = score_drift_by_type(spark, tiny).toPandas()
+    good = scored[scored.reason.isna()]
+    types = good.transaction_type.fillna("NAN").str.strip().str.upper()
+    for kind, rows in got.groupby("type"):
+        assert sorted(rows.risk_level) == ["High", "Low", "Medium"]
+        own = good[types == kind]
+        assert set(rows.requests) == {len(own)}
+        for side in ("request_share", "holdout_share"):
+            assert rows[side].isna().all() or rows[side].sum() == pytest.approx(1)
+        for r in rows.itertuples():
+            if len(own):
+                assert r.request_share == pytest.approx((own.risk_level == r.risk_level).mean())
+    assert set(types) <= set(got.type)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from txguard.operators import cleaning, features, profiling, registry
-from txguard.sources import tables
+from txguard.sources import tables, workspace
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +60,13 @@ def clean_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lenient(_raw(spark, data_dir))
 
 
-def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lenient rows with missing balances set to 0."""
-    return _imputed(spark, data_dir)
+def impute_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lenient rows with missing balances set to 0. The NULL counts before and after are written to
+    ``out_dir/null_counts``."""
+    lenient = workspace.materialize(cleaning.clean_lenient(_raw(spark, data_dir)))
+    out = out_dir or workspace.job_dir(spark, "impute")
+    cleaning.impute_report(lenient).coalesce(1).write.mode("overwrite").json(f"{out}/null_counts")
+    return cleaning.impute_missing(lenient)
 
 
 def impute_report(spark: SparkSession, data_dir: str) -> DataFrame:

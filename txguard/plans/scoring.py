@@ -8,7 +8,7 @@ from txguard.operators import models, registry
 from txguard.operators.features import with_base_features
 from txguard.sources import bundle as bundles
 from txguard.sources import requests as rq
-from txguard.sources import tables
+from txguard.sources import tables, workspace
 
 SCORE_COLUMNS = ["request_id", "position", "transaction_type", "amount", "is_fraud",
                  "fraud_probability", "risk_level", "model", "reason"]
@@ -44,10 +44,15 @@ def score_records(records: DataFrame, b: bundles.Bundle) -> tuple[DataFrame, Dat
     return scored, rejected
 
 
-def score_request_batch(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
-    """Every logged request record scored by the deployed bundle, or rejected with a reason."""
+def score_request_batch(spark: SparkSession, data_dir: str, bundle_dir: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Every logged request record scored by the deployed bundle, or rejected with a reason.
+
+    The two kinds are written to ``out_dir/scored`` and ``out_dir/rejected``."""
     from txguard.plans.training import deployed_bundle
     b = deployed_bundle(spark, data_dir, bundle_dir)
+    out = out_dir or workspace.job_dir(spark, "score_batch")
     records = rq.request_records(tables.score_requests(spark, data_dir))
-    scored, rejected = score_records(records, b)
-    return scored.unionByName(rejected).select(*SCORE_COLUMNS)
+    for name, rows in zip(("scored", "rejected"), score_records(records, b), strict=True):
+        rows.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/scored").unionByName(spark.read.parquet(f"{out}/rejected"))
