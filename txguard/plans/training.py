@@ -257,7 +257,8 @@ def reevaluate_saved_models(spark: SparkSession, data_dir: str, train_dir: str |
     """Reloads each saved family bundle and recomputes its test metrics at its threshold,
     beside the recorded ones."""
     out = train_dir or fast_training_dir(spark, data_dir)
-    if not exports.table_exists(spark, f"{out}/reports/training_report", "json"):
+    if not exports.table_exists(spark, f"{out}/reports/training_report", "json") or any(
+            versions.current(spark, f"{out}/models/{family}") is None for family in MODEL_FAMILIES):
         train_fast_candidates(spark, data_dir, out_dir=out)
     recorded = spark.read.option("header", True).option("inferSchema", True).csv(
         f"{out}/reports/model_comparison_latest")
