@@ -4,10 +4,10 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
-from txguard.plans import datasets, evaluation, exploration, monitoring
+from txguard.plans import accounts, datasets, evaluation, exploration, monitoring
 from txguard.plans.reference_sql import ORACLE_SQL
 
-MODULES = [exploration, evaluation, datasets, monitoring]
+MODULES = [exploration, evaluation, datasets, monitoring, accounts]
 
 
 def job(name):

@@ -1,11 +1,11 @@
-"""Jobs that watch the registry and the models in use: coverage, drift and fairness."""
+"""Jobs that watch the registry and the models in use: coverage, drift, fairness and calibration."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txguard.functions.parsing import normalize_type
 from txguard.functions.risk import risk_band
-from txguard.operators import backtest, cleaning, registry, selection
+from txguard.operators import backtest, calibration, cleaning, registry, sampling, selection
 from txguard.plans.scoring import score_request_batch
 from txguard.sources import tables
 
@@ -72,3 +72,10 @@ def score_drift_by_type(spark: SparkSession, data_dir: str, bundle_dir: str | No
     return both.select(
         "type", "risk_level", F.coalesce("request_rows", F.lit(0)).alias("requests"), F.coalesce("holdout_rows", F.lit(0)).alias("holdout_rows"),
         "request_share", "holdout_share", (F.col("request_share") - F.col("holdout_share")).alias("drift"))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model candidate, the fraud probability behind every validation score at the natural fraud rate."""
+    counts = sampling.class_counts(cleaning.clean_strict(tables.txn_rows(spark, data_dir)))
+    scores = tables.holdout_scores(spark, data_dir).where("split = 'validation'")
+    return calibration.calibrate(scores, counts.get(1, 0), counts.get(0, 0))

@@ -580,3 +580,32 @@ SELECT model, type, rows, fraud, recall, false_positive_rate, recall - recall_al
   false_positive_rate - false_all AS false_positive_gap FROM g JOIN m USING (model)"""
 
 ORACLE_SQL.update({"registry_coverage": REGISTRY_COVERAGE_SQL, "fairness_by_type": FAIRNESS_BY_TYPE_SQL})
+
+# Earlier rows are joined one by one here; the job reads them from hourly sums.
+ACCOUNT_HISTORY_SQL = f"""WITH {CLEAN_CTE},
+o AS (SELECT c.row_key, count(*) AS n, c.step - max(e.step) AS since, count(*) FILTER (WHERE e.step >= c.step - 24) AS n24,
+    sum(e.amount) FILTER (WHERE e.step >= c.step - 24) AS a24, count(*) FILTER (WHERE e.nameDest = c.nameDest) AS pair
+  FROM clean c JOIN clean e ON e.nameOrig = c.nameOrig AND e.step < c.step GROUP BY c.row_key, c.step),
+d AS (SELECT c.row_key, count(*) AS n, count(DISTINCT e.nameOrig) AS senders
+  FROM clean c JOIN clean e ON e.nameDest = c.nameDest AND e.step < c.step GROUP BY c.row_key)
+SELECT row_key, isFraud, coalesce(o.n, 0) AS orig_txns, o.since AS orig_hours_since, coalesce(n24, 0) AS orig_txns_24h,
+  coalesce(a24, 0.0) AS orig_amount_24h, coalesce(d.n, 0) AS dest_txns, coalesce(senders, 0) AS dest_senders, coalesce(pair, 0) AS pair_txns
+FROM clean LEFT JOIN o USING (row_key) LEFT JOIN d USING (row_key)"""
+
+# The best fit that never falls: at each score, the highest, over all scores a up to it, of the
+# lowest mean from a to any score b not below it.
+CALIBRATE_SCORES_SQL = f"""WITH {CLEAN_CTE},
+r AS (SELECT count(*) FILTER (WHERE isFraud = 1) AS tf, count(*) FILTER (WHERE isFraud = 0) AS tl FROM clean),
+g AS (SELECT model, candidate, p, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) AS fraud
+  FROM holdout_scores WHERE split = 'validation' GROUP BY model, candidate, p),
+w AS (SELECT g.*, tl / tf * (sum(fraud) OVER c / sum(rows - fraud) OVER c) AS weight FROM g, r WHERE tf > 0 AND tl > 0
+  WINDOW c AS (PARTITION BY model, candidate)),
+s AS (SELECT *, sum(fraud) OVER o AS cf, sum(fraud + weight * (rows - fraud)) OVER o AS cw FROM w WHERE weight > 0
+  WINDOW o AS (PARTITION BY model, candidate ORDER BY p)),
+m AS (SELECT b.model, b.candidate, b.p, min((b.cf - a.cf + a.fraud) / (b.cw - a.cw + a.fraud + a.weight * (a.rows - a.fraud)))
+    OVER (PARTITION BY b.model, b.candidate, a.p ORDER BY b.p DESC) AS low
+  FROM s a JOIN s b ON a.model = b.model AND a.candidate = b.candidate AND a.p <= b.p)
+SELECT model, candidate, p, any_value(rows) AS rows, any_value(fraud) AS fraud, max(low) AS calibrated_p
+FROM m JOIN g USING (model, candidate, p) GROUP BY model, candidate, p"""
+
+ORACLE_SQL.update({"account_history_features": ACCOUNT_HISTORY_SQL, "calibrate_scores": CALIBRATE_SCORES_SQL})
