@@ -16,7 +16,7 @@ from txguard.sources import bundle as bundles
 from txguard.sources import requests as rq
 from txguard.sources import workspace
 from txguard.sources.exports import table_exists
-from txguard.streaming.scoring import REQUEST_SCHEMA
+from txguard.streaming.scoring import request_stream
 
 _COUNTS = ["requests", "scored", "rejected", "alerts", "high", "medium", "low"]
 _SUMS = "hour timestamp, " + ", ".join(f"{c} long" for c in _COUNTS) + ", alert_amount double, batch int"
@@ -25,8 +25,10 @@ _SUMS = "hour timestamp, " + ", ".join(f"{c} long" for c in _COUNTS) + ", alert_
 def hourly_sums(requests: DataFrame, b: bundles.Bundle) -> DataFrame:
     """Counts of ``requests`` and of their scored and rejected rows for each UTC hour of arrival."""
     hour = F.timestamp_seconds(F.floor(F.unix_timestamp("received_at") / 3600) * 3600)
-    arrived = requests.select("request_id", hour.alias("hour"))
-    scored, rejected = score_records(rq.request_records(requests), b)
+    # Stored first: the bodies are parsed and the stream's state is read once for each batch.
+    records = workspace.stored(rq.request_records(requests))
+    arrived = records.where("position = 0").select("request_id", hour.alias("hour"))
+    scored, rejected = score_records(records, b)
     rows = scored.unionByName(rejected).join(arrived, "request_id")
     good, alert = F.col("reason").isNull(), F.col("is_fraud") == 1
     sums = rows.groupBy("hour").agg(
@@ -36,15 +38,13 @@ def hourly_sums(requests: DataFrame, b: bundles.Bundle) -> DataFrame:
     return arrived.groupBy("hour").agg(F.count(F.lit(1)).alias("requests")).join(sums, "hour", "left")
 
 
-def start_monitor(spark: SparkSession, source: str, out_dir: str, b: bundles.Bundle, files_per_batch: int = 1,
+def start_monitor(spark: SparkSession, source: str, out_dir: str, b: bundles.Bundle, files_per_batch: int | None = None,
                   available_now: bool = True):
     """Starts the monitor over the request files at ``source``; returns the streaming query."""
-    stream = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = request_stream(spark, source, files_per_batch)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        # Stored first: the stream's state must be read once for each batch.
-        fresh = workspace.materialize(batch)
-        hourly_sums(fresh, b).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/sums/batch={batch_id}")
+        hourly_sums(batch, b).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/sums/batch={batch_id}")
 
     writer = stream.dropDuplicates(["request_id"]).writeStream.foreachBatch(add_batch).option(
         "checkpointLocation", f"{out_dir}/checkpoint")

@@ -1,6 +1,7 @@
 """Scoring the request log as a stream, exactly once per request.
 
-The log is read with the file stream source. Each micro-batch drops copies of
+The log is read with the file stream source, in batches of a set size, so a log that
+comes in many files takes no more batches than one in few. Each micro-batch drops copies of
 a request id within itself and then every id already written by an earlier
 batch (an anti-join against the sinks), so a redelivered request is skipped
 however late it arrives, and no request is dropped for being late. Each batch
@@ -17,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from txguard.plans.scoring import SCORE_COLUMNS, score_records
 from txguard.sources import bundle as bundles
 from txguard.sources import requests as rq
+from txguard.sources import workspace
 from txguard.sources.exports import table_exists
 
 REQUEST_SCHEMA = StructType([
@@ -25,26 +27,33 @@ REQUEST_SCHEMA = StructType([
 
 
 SINKS = ("scored", "rejected")
+#: Size of the request files that one batch reads, about.
+BATCH_BYTES = 1 << 30
+
+
+def request_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The request files at ``source`` as a stream, ``BATCH_BYTES`` or else ``files_per_batch`` at a time."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(REQUEST_SCHEMA).option(*limit).parquet(source)
 
 
 def ids_written_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
     """Request ids in the output of batches before ``batch_id`` (every request
-    leaves at least one scored or rejected row); None before the first write."""
-    parts = [spark.read.parquet(f"{out_dir}/{sink}").where(F.col("batch") < batch_id).select("request_id")
+    leaves one row at position 0, scored or rejected); None before the first write."""
+    parts = [spark.read.parquet(f"{out_dir}/{sink}").where((F.col("batch") < batch_id) & (F.col("position") == 0)).select("request_id")
              for sink in SINKS if table_exists(spark, f"{out_dir}/{sink}")]
     if not parts:
         return None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out
 
 
 def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, b: bundles.Bundle,
-                         files_per_batch: int = 1, available_now: bool = True):
+                         files_per_batch: int | None = None, available_now: bool = True):
     """Starts the streaming scorer over the request files at ``source``; returns the query."""
-    stream = (spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source).select("request_id", "received_at", "channel", "body"))
+    stream = request_stream(spark, source, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch
@@ -78,7 +87,6 @@ def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None
                          bundle_dir: str | None = None) -> DataFrame:
     """Runs the streaming scorer over the request log until it is caught up; returns its output."""
     from txguard.plans.training import deployed_bundle
-    from txguard.sources import workspace
     out = out_dir or workspace.job_dir(spark, "score_stream")
     b = deployed_bundle(spark, data_dir, bundle_dir)
     # A glob names the one table inside the shared data folder.
