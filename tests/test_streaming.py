@@ -45,3 +45,10 @@ def test_a_log_in_many_files_takes_few_batches(spark, tmp_path):
     ids = requests.select("request_id").distinct().count()
     assert read_stream_output(spark, str(out / "scores")).select("request_id").distinct().count() == ids
     assert read_monitor(spark, str(out / "monitor")).agg(F.sum("requests")).first()[0] == ids
+
+
+def test_bodies_are_parsed_once_for_both_outputs(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    records = rq.request_records(tables.score_requests(spark, data_dir))
+    for rows in score_records(records, deployed_bundle(spark, data_dir)):
+        assert rows.count() > 0 and "MapInArrow" not in rows._jdf.queryExecution().optimizedPlan().toString()

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from txguard.functions.risk import predict_at, risk_band, shown_probability
 from txguard.operators import models, registry
 from txguard.operators.features import with_base_features
+from txguard.schema import BUSINESS_COLUMNS
 from txguard.sources import bundle as bundles
 from txguard.sources import requests as rq
 from txguard.sources import tables, workspace
 
 SCORE_COLUMNS = ["request_id", "position", "transaction_type", "amount", "is_fraud",
                  "fraud_probability", "risk_level", "model", "reason"]
+ROUTED_COLUMNS = ["request_id", "position", *BUSINESS_COLUMNS, "raw_type", "reason"]
 
 
 def request_features(routed: DataFrame, b: bundles.Bundle) -> DataFrame:
@@ -30,7 +32,8 @@ def request_features(routed: DataFrame, b: bundles.Bundle) -> DataFrame:
 
 def score_records(records: DataFrame, b: bundles.Bundle) -> tuple[DataFrame, DataFrame]:
     """(scored rows, rejected rows) of parsed request records, both in the output layout."""
-    routed = rq.routed_records(records)
+    # Both outputs read the routed records: the bodies and their numbers are parsed once.
+    routed = workspace.stored(rq.routed_records(records).select(*ROUTED_COLUMNS))
     scored = models.score(b.model, request_features(routed, b))
     p = F.col("p")
     scored = scored.select(
