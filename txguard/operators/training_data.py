@@ -14,6 +14,7 @@ from txguard.operators import registry as reg
 from txguard.operators.features import features_base
 from txguard.operators.sampling import balance_across_parts
 from txguard.schema import DEFAULT_SEED, REGISTRY_FLAGS
+from txguard.sources.workspace import stored
 
 DATASET_KEYS = ("row_key",)
 
@@ -31,7 +32,8 @@ def build_training_dataset(kept: DataFrame, files: list[str], ratio: float = 1.0
     fraud = kept.where(F.col("isFraud") == 1)
     legit_chosen, per_file = balance_across_parts(kept, files, ratio, seed)
     chosen = fraud.unionByName(legit_chosen)
-    registry = reg.registry_build(kept)
+    # The flags, the report and the caller read the registry: build it once.
+    registry = stored(reg.registry_build(kept))
     flagged = reg.add_registry_flags(chosen, registry)
     dataset = features_base(flagged, extra=tuple(REGISTRY_FLAGS))
     report = balance_report(kept, per_file, registry, files, ratio)

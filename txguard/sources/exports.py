@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from txguard.operators.cleaning import first_of_copies, typed_columns
+from txguard.operators.cleaning import first_of_copies, strict_keep, typed_columns
 from txguard.schema import BUSINESS_COLUMNS, COMPLETE_EXPORT_BYTES, EXPORT_MARKER, EXPORT_SUFFIX, STEP_MAX, STEP_MIN
 
 INGEST_COLUMNS = ["row_key", "source_file", *BUSINESS_COLUMNS, "reject_reason"]
@@ -58,11 +58,13 @@ def typed_lines_with_reason(lines: DataFrame) -> DataFrame:
     return marked.select("row_key", "source_file", *BUSINESS_COLUMNS, reason.alias("reject_reason"))
 
 
-def kept_lines(raw: DataFrame, files: DataFrame, min_bytes: int = COMPLETE_EXPORT_BYTES) -> DataFrame:
-    """Kept (valid, first-copy-per-file) typed lines of the complete files."""
-    names = complete_file_names(files, min_bytes)
-    typed = typed_lines_with_reason(lines_of(raw, names))
-    return typed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """The typed lines that ``typed_lines_with_reason`` gives no reason: valid, and the first of their copies in a file.
+
+    Copies are valid or not together, so the invalid ones go first and one grouping is left to do.
+    """
+    typed = lines.select("row_key", "source_file", *typed_columns(trim_names=True)).where(strict_keep())
+    return first_of_copies(typed, scope=("source_file",)).select("row_key", "source_file", *BUSINESS_COLUMNS)
 
 
 def ingest_txn_exports(spark: SparkSession, raw: DataFrame, files: DataFrame, out_dir: str,
