@@ -104,3 +104,11 @@ def test_balance_across_parts_trims_excess(spark):
     s = {r.source_file: (r.quota, r.selected) for r in summary.collect()}
     assert s["a"][0] == 4 and s["b"][0] == 4 and s["a"][1] + s["b"][1] == 7
     assert all(sel <= q for q, sel in s.values())
+
+
+def test_training_rows_lie_in_the_same_order_wherever_they_come_from(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("row_key"), (F.col("id") % 2).cast("int").alias("isFraud"))
+    place = lambda df: sampling.laid_out(df).select("row_key", F.monotonically_increasing_id().alias("place"))
+    one, other = place(rows), place(rows.orderBy(F.desc("row_key")).repartition(7))
+    assert one.exceptAll(other).count() == 0 and one.count() == 40_000
+    assert 1 < one.rdd.getNumPartitions() < 8

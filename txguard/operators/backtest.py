@@ -78,9 +78,9 @@ def temporal_backtest(clean: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         return spark.createDataFrame([], RESULT)
     rows = with_base_features(with_past_flags(clean, past))
     balanced = sampling.balance_classes(past, 1.0, seed).select("row_key")
-    train = materialize(rows.join(balanced, "row_key").select("row_key", "isFraud", *FULL_FEATURES))
+    train = sampling.laid_out(rows.join(balanced, "row_key").select("row_key", "isFraud", *FULL_FEATURES))
     test = materialize(rows.where(F.col("step") > cut).select("row_key", "isFraud", *FULL_FEATURES))
-    best = _best_settings(materialize(sampling.stratified_split(train, seed, test_share=0.0)), seed)
+    best = _best_settings(sampling.laid_out(sampling.stratified_split(train, seed, test_share=0.0)), seed)
     refits = tuning.run_all([
         lambda f=family, p=params: models.fit_model(train, models.Setting(f, p), FULL_FEATURES, seed) for family, params, _ in best])
     scores = None

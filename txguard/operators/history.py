@@ -12,7 +12,6 @@ from pyspark.sql.window import Window
 from txguard.operators import models, sampling, tuning
 from txguard.operators.features import with_base_features
 from txguard.schema import BASE_FEATURES, DEFAULT_SEED, MODEL_FAMILIES
-from txguard.sources.workspace import materialize
 
 HISTORY_FEATURES = ["orig_txns", "orig_hours_since", "orig_txns_24h", "orig_amount_24h", "dest_txns", "dest_senders", "pair_txns"]
 RECENT_HOURS = 24
@@ -66,7 +65,7 @@ def accuracy_with_history(clean: DataFrame, history: DataFrame, seed: int = DEFA
     """
     chosen = sampling.balance_classes(clean, 1.0, seed).select("row_key")
     rows = with_base_features(clean.join(chosen, "row_key")).join(history.drop("isFraud"), "row_key")
-    split = materialize(sampling.stratified_split(rows.select("row_key", "isFraud", *BASE_FEATURES, *HISTORY_FEATURES), seed))
+    split = sampling.laid_out(sampling.stratified_split(rows.select("row_key", "isFraud", *BASE_FEATURES, *HISTORY_FEATURES), seed))
     spark, schema = clean.sparkSession, "model string, test_rows long, accuracy_base double, accuracy_history double"
     train, test = split.where("split <> 'test'"), split.where("split = 'test'")
     if train.select("isFraud").distinct().count() < 2:

@@ -17,6 +17,21 @@ from txguard.functions.hashing import seeded_hash
 from txguard.operators.features import class_label
 from txguard.operators.ranking import exact_rank
 from txguard.schema import DEFAULT_SEED
+from txguard.sources.workspace import materialize
+
+
+#: Training rows that one task reads, about.
+TASK_ROWS = 1 << 14
+
+
+def laid_out(rows: DataFrame, key: str = "row_key") -> DataFrame:
+    """Training rows stored in even parts whose content and order depend on the keys alone.
+
+    Tree models draw rows by their place, so the same rows give the same model whatever came before.
+    """
+    rows = materialize(rows)
+    parts = -(-rows.count() // TASK_ROWS) or 1
+    return materialize(rows.repartition(parts, key).sortWithinPartitions(key))
 
 
 def class_counts(df: DataFrame, label: str = "isFraud") -> dict[int, int]:

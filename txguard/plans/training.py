@@ -40,7 +40,7 @@ def split_dataset(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
         ds = spark.read.parquet(f"{_first_file_dir(spark, data_dir, seed)}/dataset")
     else:
         ds = datasets.cached_dataset(spark, data_dir, seed=seed)
-    return workspace.materialize(sampling.stratified_split(ds, seed))
+    return sampling.laid_out(sampling.stratified_split(ds, seed))
 
 
 def flags_from_fit_rows(lines: DataFrame, split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,7 +49,7 @@ def flags_from_fit_rows(lines: DataFrame, split: DataFrame) -> tuple[DataFrame,
     A legitimate fit row doesn't vouch for itself: its accounts are known only if another
     such row has them. Otherwise the flags would give the labels of the fit rows away.
     """
-    lines = lines.select("row_key", "isFraud", "nameOrig", "nameDest")
+    lines = workspace.stored(lines.select("row_key", "isFraud", "nameOrig", "nameDest"))
     held = split.where(F.col("split") != "fit").select("row_key")
     legit = lines.where(F.col("isFraud") == 0).join(held, "row_key", "left_anti")
     uses = workspace.materialize(registry.registry_entries(legit).groupBy("role", "name").count())
@@ -60,7 +60,7 @@ def flags_from_fit_rows(lines: DataFrame, split: DataFrame) -> tuple[DataFrame,
         rows = rows.join(known, F.col(column) == F.col("_name"), "left").withColumn(
             flag, (F.coalesce("_uses", F.lit(0)) > own).cast("int")).drop("_name", "_uses")
     flagged = split.drop(*REGISTRY_FLAGS).join(rows.select("row_key", *REGISTRY_FLAGS), "row_key")
-    return workspace.materialize(flagged), uses.select("role", "name")
+    return sampling.laid_out(flagged), uses.select("role", "name")
 
 
 def _train_one(spark: SparkSession, data_dir: str, family: str, params: dict, use_registry: bool) -> DataFrame:
@@ -167,7 +167,7 @@ def train_fast_candidates(spark: SparkSession, data_dir: str, use_registry: bool
 
 def _search(split: DataFrame, use_registry: bool, n_iter: int, seed: int) -> DataFrame:
     folds = sampling.stratified_folds(split.drop("split"), 3, seed).select("row_key", "fold")
-    train = workspace.materialize(split.where(F.col("split") != "test").join(folds, "row_key"))
+    train = sampling.laid_out(split.where(F.col("split") != "test").join(folds, "row_key"))
     return tuning.random_search_cv(train, feature_list(use_registry), MODEL_FAMILIES, n_iter, seed)
 
 
