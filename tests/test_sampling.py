@@ -112,3 +112,12 @@ def test_training_rows_lie_in_the_same_order_wherever_they_come_from(spark):
     one, other = place(rows), place(rows.orderBy(F.desc("row_key")).repartition(7))
     assert one.exceptAll(other).count() == 0 and one.count() == 40_000
     assert 1 < one.rdd.getNumPartitions() < 8
+
+
+def test_rows_far_behind_the_quota_are_not_shuffled_for_ranking(spark):
+    rows = spark.range(50_000).select(F.col("id").alias("row_key"), F.lit(0).alias("isFraud"))
+    taken = sampling.take_per_stratum(rows, "isFraud", {0: 50}, 42, "balance")
+    plan = taken._jdf.queryExecution().optimizedPlan().toString()
+    assert taken.count() == 50 and "_last" in plan
+    first = rows.orderBy(seeded_hash(42, "balance", "row_key"), "row_key").limit(50)
+    assert taken.select("row_key").exceptAll(first.select("row_key")).count() == 0

@@ -40,6 +40,9 @@ def rank_within(df: DataFrame, strata: list[str], order_cols: list, range_expr:
     if quotas is not None:
         # ``quotas`` holds one row per stratum.
         offsets = offsets.join(F.broadcast(quotas), strata).where(F.col("_off") < F.col("quota")).drop("quota")
+        # These ranges come first in their stratum, so rows behind the last of them are left out before the shuffle.
+        last = offsets.groupBy(*strata).agg(F.max("_rg").alias("_last"))
+        ranged = ranged.join(F.broadcast(last), strata).where(F.col("_rg") <= F.col("_last")).drop("_last")
     joined = ranged.join(offsets, [*strata, "_rg"])
     within = Window.partitionBy(*strata, "_rg").orderBy(*order_cols)
     return joined.withColumn(rank_col, F.col("_off") + F.row_number().over(within)).drop("_rg", "_off")
