@@ -9,7 +9,7 @@ CELLS = [
     ("12.5", 12.5), (" 12.5 ", 12.5), (" 7 ", 7.0), ("\t-3\n", -3.0), ("+.5", 0.5),
     ("5.", 5.0), ("1e3", 1000.0), ("2.5E-1", 0.25), ("", None), ("   ", None), (None, None),
     ("NaN", None), ("inf", None), ("1d", None), ("0x10", None), ("1 2", None), ("١٢", None),
-    ("--1", None), ("1e", None), (".", None),
+    ("--1", None), ("1e", None), (".", None), ("0X1F1", None), ("0x1p3", None), ("7\x01", None), ("\x1f7", None),
 ]
 
 
