@@ -114,6 +114,11 @@ def test_training_rows_lie_in_the_same_order_wherever_they_come_from(spark):
     assert 1 < one.rdd.getNumPartitions() < 8
 
 
+def test_sixteen_times_the_training_rows_lie_in_four_times_the_parts(spark):
+    parts = [sampling.laid_out(spark.range(n).withColumnRenamed("id", "row_key")).rdd.getNumPartitions() for n in (60_000, 960_000)]
+    assert parts == [2, 8]
+
+
 def test_rows_far_behind_the_quota_are_not_shuffled_for_ranking(spark):
     rows = spark.range(50_000).select(F.col("id").alias("row_key"), F.lit(0).alias("isFraud"))
     taken = sampling.take_per_stratum(rows, "isFraud", {0: 50}, 42, "balance")

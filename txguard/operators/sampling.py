@@ -20,7 +20,7 @@ from txguard.schema import DEFAULT_SEED
 from txguard.sources.workspace import materialize
 
 
-#: Training rows that one task reads, about.
+#: Training rows that one task reads at least, about, where there are several.
 TASK_ROWS = 1 << 14
 
 
@@ -28,9 +28,11 @@ def laid_out(rows: DataFrame, key: str = "row_key") -> DataFrame:
     """Training rows stored in even parts whose content and order depend on the keys alone.
 
     Tree models draw rows by their place, so the same rows give the same model whatever came before.
+    Each part sends its counts for every node of a forest, whatever its length. So both the number of
+    parts and their length grow with the square root of the rows.
     """
     rows = materialize(rows)
-    parts = -(-rows.count() // TASK_ROWS) or 1
+    parts = math.ceil(math.sqrt(rows.count() / TASK_ROWS)) or 1
     return materialize(rows.repartition(parts, key).sortWithinPartitions(key))
 
 
