@@ -107,3 +107,15 @@ def test_short_lines_repeat_only_if_equal(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_tasks_get_bit_tables_that_fit_their_keys(spark):
+    keys = spark.range(10_000).selectExpr("xxhash64(id) AS key", "xxhash64(id % 9000, 1) AS other")
+    size = line_dedup._slots_for(20_000)
+    assert 16 * 20_000 <= size <= 1 << 20 and line_dedup._slots_for(10**10) == 1 << line_dedup.SLOT_BITS
+    once, twice = (line_dedup._bits(keys, ["key", "other"], size, least) for least in (1, 2))
+    rows = keys.toPandas()
+    key, other = (rows[column].to_numpy().view(np.uint64) for column in ("key", "other"))
+    assert line_dedup._has(once, key).all() and line_dedup._has(once, other).all() and line_dedup._has(twice, other[:1000]).all()
+    strange = np.random.default_rng(1).integers(0, 1 << 63, 10_000, np.uint64)
+    assert line_dedup._has(once, strange).mean() < 0.02 and line_dedup._has(twice, key).mean() < 0.02

@@ -12,7 +12,7 @@ Lines can be linked in a long chain, as numbered ones are. The first line of a c
 and only lines within ``EDITS`` of that one are dropped for it. Other lines of the chain stay
 too, once each. So every dropped line has a near copy that is kept.
 
-Equal lines count once. A bit table of fixed size says which probes can hit at all;
+Equal lines count once. A bit table of bounded size says which probes can hit at all;
 only these are shuffled, and only lines that meet others are read again. When the
 table fills up, more probes are shuffled and the result stays the same.
 
@@ -23,27 +23,33 @@ null doc_id comes last. Rows that repeat both doc_id and text share their decisi
 Null and empty texts have no lines.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txguard.llm.blocks import Opener, cut_groups, link_groups
 from txguard.llm.components import components
-from txguard.llm.key_filter import filter_of, with_hit
 from txguard.llm.shingles import mix
 from txguard.llm.spread import with_group
-from txguard.sources.workspace import materialize
+from txguard.sources.workspace import materialize, stored
 
 EDITS = 2
 #: Characters of the shortest lines that are also compared with edits.
 SHORTEST = 20
 #: Characters of lines in a block, about: bounds what a task holds.
 BLOCK_CHARS = 1 << 21
-#: Slots of the bit tables. A hash sets two, named by its lowest bits and the next ones.
+#: Slots of the largest bit tables. A hash sets two, named by its lowest bits and the next ones.
 SLOT_BITS = 28
+#: Slots of a chunk, the part of a bit table that one task fills at a time.
+CHUNK_BITS = 20
+#: Slots for each one that is set, at least, as far as ``SLOT_BITS`` allows.
+SPARSE = 8
+#: Columns of the keys of a line's segments.
+KEYS = [f"key{i}" for i in range(EDITS + 1)]
 _BATCH = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
@@ -115,9 +121,9 @@ def _key(text: _Text, start: np.ndarray, length: np.ndarray, line_length: np.nda
     return mix(text.hashes(start, length) ^ mix(line_length.astype(np.uint64) * np.uint64(8) + np.uint64(segment)))
 
 
-def _own_keys(text: _Text) -> np.ndarray:
-    """A row of keys for each line: of its segments."""
-    return np.stack([_key(text, text.start + at, n, text.length, i) for i, (at, n) in enumerate(_segments(text.length))], axis=1)
+def _own_keys(text: _Text) -> list[np.ndarray]:
+    """For each segment, its key in every line."""
+    return [_key(text, text.start + at, n, text.length, i) for i, (at, n) in enumerate(_segments(text.length))]
 
 
 def _probes(text: _Text) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -134,20 +140,43 @@ def _probes(text: _Text) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield fits, _key(text, (text.start + start)[fits], n[fits], other[fits], i)
 
 
-def _bits(keys: DataFrame, column: str) -> np.ndarray:
-    """A bit table of the values of a column of hashes."""
-    slots = [F.shiftrightunsigned(column, by).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)) for by in (0, SLOT_BITS)]
-    words = keys.select(F.explode(F.array(*slots)).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros((1 << SLOT_BITS) // 64, dtype=np.uint64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return table
+def _slots_for(keys: int) -> int:
+    """Slots of a bit table for so many keys: a power of two."""
+    return 1 << min(SLOT_BITS, max(CHUNK_BITS, (2 * SPARSE * keys).bit_length()))
+
+
+def _bits(rows: DataFrame, columns: list[str], size: int, least: int = 1) -> np.ndarray:
+    """A bit table of the ``size`` slots that the hashes in some columns set ``least`` times or more."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.concatenate([batch[c].to_numpy().view(np.uint64) for c in columns])
+            slots = np.sort(np.concatenate([_slot(values, by, size) for by in (0, SLOT_BITS)]))
+            chunks, first = np.unique(slots >> np.uint64(CHUNK_BITS), return_index=True)
+            own = [part.astype(np.uint32).tobytes() for part in np.split(slots, first[1:])] if len(slots) else []
+            yield pa.RecordBatch.from_arrays([pa.array(chunks.astype(np.int64)), pa.array(own, pa.binary())], names=["chunk", "slots"])
+
+    def fill(chunk: pa.Table) -> pa.Table:
+        slots = np.frombuffer(b"".join(chunk["slots"].to_pylist()), dtype=np.uint32) & np.uint32((1 << CHUNK_BITS) - 1)
+        times = np.bincount(slots, minlength=1 << CHUNK_BITS)
+        return pa.table({"chunk": chunk["chunk"][:1], "bits": pa.array([np.packbits(times >= least, bitorder="little").tobytes()], pa.binary())})
+
+    table = np.zeros(size // 8, dtype=np.uint8)
+    # The table has a bounded number of chunks, whatever the input.
+    for chunk in rows.select(*columns).mapInArrow(deal, "chunk long, slots binary").groupBy("chunk").applyInArrow(
+            fill, "chunk long, bits binary").toLocalIterator():
+        at = chunk["chunk"] << (CHUNK_BITS - 3)
+        table[at: at + len(chunk["bits"])] = np.frombuffer(chunk["bits"], dtype=np.uint8)
+    return table.view(np.uint64)
+
+
+def _slot(values: np.ndarray, by: int, size: int) -> np.ndarray:
+    return (values >> np.uint64(by)) & np.uint64(size - 1)
 
 
 def _has(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     found = np.ones(len(values), dtype=np.uint64)
     for by in (0, SLOT_BITS):
-        slot = (values >> np.uint64(by)) & np.uint64((1 << SLOT_BITS) - 1)
+        slot = _slot(values, by, 64 * len(bits))
         found &= bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))
     return found > 0
 
@@ -157,49 +186,53 @@ def _ids(text: _Text) -> np.ndarray:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """doc_id, its text's hash, the number, id, length and segment keys of each line; short lines have no keys."""
+    """doc_id, its text's hash, the number, id, length and segment keys of each line."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, numbers, lines, batch in _batches(batches, 1):
             text = _Text(lines)
-            long = text.length >= SHORTEST
-            keys = _own_keys(text)[long].view(np.int64)
-            offsets = np.concatenate([[0], np.cumsum(long * (EDITS + 1))]).astype(np.int32)
             at = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(at), batch["row"].take(at), pa.array(numbers, pa.int32()), pa.array(_ids(text).view(np.int64)),
-                 pa.array(text.length), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))],
-                names=["doc_id", "row", "line", "id", "n", "keys"])
+                 pa.array(text.length), *[pa.array(keys.view(np.int64)) for keys in _own_keys(text)]],
+                names=["doc_id", "row", "line", "id", "n", *KEYS])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("row")).mapInArrow(
-        read, f"doc_id {kind}, row long, line int, id long, n long, keys array<long>")
+        read, f"doc_id {kind}, row long, line int, id long, n long, " + ", ".join(f"{key} long" for key in KEYS))
 
 
-def _found_probes(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+def _found_probes(docs: DataFrame, own: Broadcast) -> DataFrame:
     """(id, n, home) of each line and each key that it probes for and may find."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, lines, _ in _batches(batches):
             text = _Text(list(dict.fromkeys(lines)))
             ids = _ids(text)
-            for at, keys in _probes(text):
-                hit = _has(shared.value, keys)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at[hit]].view(np.int64)), pa.array(text.length[at[hit]]),
-                                                  pa.array(keys[hit].view(np.int64))], names=["id", "n", "home"])
+            found = [(at[hit], keys[hit]) for at, keys in _probes(text) for hit in [_has(own.value, keys)]]
+            at, keys = (np.concatenate(part) for part in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[at].view(np.int64)), pa.array(text.length[at]),
+                                              pa.array(keys.view(np.int64))], names=["id", "n", "home"])
 
     return docs.select("text").mapInArrow(probe, "id long, n long, home long")
 
 
-def _line_texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """(id, content) of each line whose id may be in the bit table."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+def _shared_keys(unique: DataFrame, shared: Broadcast) -> DataFrame:
+    """(id, n, home) of each line and each of its own keys that may be shared."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key in KEYS:
+                hit = pa.array(_has(shared.value, batch[key].to_numpy().view(np.uint64)))
+                yield pa.RecordBatch.from_arrays([batch[c].filter(hit) for c in ("id", "n", key)], names=["id", "n", "home"])
+
+    return unique.select("id", "n", *KEYS).mapInArrow(read, "id long, n long, home long")
 
+
+def _line_texts(docs: DataFrame, wanted: Broadcast) -> DataFrame:
+    """(id, content) of each line whose id may be in the bit table."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, lines, _ in _batches(batches):
             lines = list(dict.fromkeys(lines))
             ids = _ids(_Text(lines))
-            at = np.flatnonzero(_has(shared.value, ids))
+            at = np.flatnonzero(_has(wanted.value, ids))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[at].view(np.int64)), pa.array([lines[i].encode("utf-32-le", "surrogatepass") for i in at], pa.binary())],
                 names=["id", "content"])
@@ -207,6 +240,14 @@ def _line_texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(read, "id long, content binary").groupBy("id").agg(F.first("content").alias("content"))
 
 
+def _with_table(bits: np.ndarray, read: Callable[[Broadcast], DataFrame], spark: SparkSession) -> DataFrame:
+    """The stored result of ``read``, whose tasks get a bit table. Their copies of it are removed afterwards."""
+    table = spark.sparkContext.broadcast(bits)
+    rows = materialize(read(table))
+    table.destroy()
+    return rows
+
+
 def _core(one: np.ndarray, other: np.ndarray) -> tuple[list[int], list[int]]:
     """Both lines without what they have in common at the beginning and at the end."""
     n = min(len(one), len(other))
@@ -281,12 +322,11 @@ def _place() -> Column:
     return F.struct(F.col("doc_id").isNull(), "doc_id", "line")
 
 
-def _near_first(docs: DataFrame, lines: DataFrame, chains: DataFrame) -> DataFrame:
-    """(id, first) of each line within ``EDITS`` of the first line of its chain (node, root)."""
-    places = lines.join(chains.select(F.col("node").alias("id"), "root"), "id").groupBy("id", "root").agg(F.min(_place()).alias("place"))
-    members = materialize(places.join(_line_texts(docs, _bits(chains, "node")), "id"))
+def _near_first(unique: DataFrame, texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """(id, first) of each line within ``EDITS`` of the first line of its chain (node, root), and that one's place."""
+    members = materialize(chains.select(F.col("node").alias("id"), "root").join(unique.select("id", "place"), "id").join(texts, "id"))
     headed = with_group(members, ["root"], "id", head=(F.min(F.struct("place", "id", "content")), "min")).select(
-        "id", "content", F.col("head")["id"].alias("first"), F.col("head")["content"].alias("first_content"))
+        "id", "content", F.col("head")["place"].alias("first"), F.col("head")["content"].alias("first_content"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -294,30 +334,30 @@ def _near_first(docs: DataFrame, lines: DataFrame, chains: DataFrame) -> DataFra
                     for a, b in zip(batch["content"], batch["first_content"])]
             yield batch.select(["id", "first"]).filter(pa.array(near, pa.bool_()))
 
-    return headed.mapInArrow(check, "id long, first long")
+    return headed.mapInArrow(check, headed.select("id", "first").schema)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """A row for each line of ``docs`` (doc_id, text) that repeats an earlier one: doc_id, ``row`` (the
     text's hash), ``line`` (its number from 0), and keep_id and keep_line, where the first one stands."""
-    lines = materialize(_occurrences(docs))
-    unique = materialize(lines.where(F.col("n") >= SHORTEST).groupBy("id").agg(F.first("n").alias("n"), F.first("keys").alias("keys")))
-    own = unique.select("id", "n", F.explode("keys").alias("home"))
-    found = materialize(_found_probes(docs, _bits(own, "home")).distinct())
-    every = own.unionByName(found)
-    # Most keys stand in one line only: those are left out before whole rows are shuffled.
-    shared = materialize(filter_of(every.groupBy("home").count().where("count > 1"), "home"))
-    met = with_group(with_hit(every, "home", shared).where("hit").drop("hit"), ["home"], "id",
-                     lines=(F.count("id"), "sum")).where("lines > 1")
-    groups = materialize(cut_groups(materialize(met.select("id", "n", "home")), BLOCK_CHARS))
-    edges = link_groups(groups, groups.select("id", "n", "home", "block").limit(0),
-                        lambda ids: _line_texts(docs, _bits(ids, "id")), _opener(), BLOCK_CHARS)
-    near = materialize(_near_first(docs, lines, materialize(components(edges))))
-    classes = lines.drop("keys", "n").join(near.withColumnRenamed("first", "root"), "id", "left").withColumn(
-        "root", F.coalesce("root", "id"))
-    first = with_group(classes, ["root"], "row", count=(F.count(F.lit(1)), "sum"), first=(F.min(_place()), "min"))
+    spark = docs.sparkSession
+    lines = stored(_occurrences(docs))
+    unique = stored(lines.groupBy("id").agg(
+        F.count(F.lit(1)).alias("times"), F.min(_place()).alias("place"), *[F.max(c).alias(c) for c in ("n", *KEYS)]))
+    long = unique.where(F.col("n") >= SHORTEST)
+    size = _slots_for(len(KEYS) * long.count())
+    found = _with_table(_bits(long, KEYS, size), lambda table: _found_probes(docs, table).distinct(), spark)
+    # Most keys stand in one line only: those are left out before anything is shuffled.
+    shared = _bits(long, KEYS, size, least=2) | _bits(found, ["home"], size)
+    every = _with_table(shared, lambda table: _shared_keys(long, table), spark).unionByName(found)
+    met = materialize(with_group(every, ["home"], "id", lines=(F.count("id"), "sum")).where("lines > 1").select("id", "n", "home"))
+    texts = _with_table(_bits(met, ["id"], _slots_for(met.count())), lambda table: _line_texts(docs, table), spark)
+    groups = materialize(cut_groups(met, BLOCK_CHARS))
+    edges = link_groups(groups, groups.select("id", "n", "home", "block").limit(0), lambda _: texts, _opener(), BLOCK_CHARS)
+    near = materialize(_near_first(unique, texts, materialize(components(edges))))
+    firsts = unique.join(near, "id", "left").where("times > 1 OR first IS NOT NULL").select("id", F.coalesce("first", "place").alias("first"))
     kept = F.col("doc_id").eqNullSafe(F.col("first")["doc_id"]) & (F.col("line") == F.col("first")["line"])
-    return first.where("count > 1").where(~kept).select(
+    return lines.select("doc_id", "row", "line", "id").join(firsts, "id").where(~kept).select(
         "doc_id", "row", "line", F.col("first")["doc_id"].alias("keep_id"), F.col("first")["line"].alias("keep_line"))
 
 
@@ -327,10 +367,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     dropped = repeated_lines(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_mark")).agg(
         F.sort_array(F.collect_set("line")).alias("dropped_lines"))
     columns = [c for c in docs.columns if c.lower() != "dropped_lines"]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    joined = rows.join(dropped, F.col("_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("_text") == F.col("_mark")), "left")
-    left = F.expr("array_join(filter(split(_text, '\\n'), (x, i) -> NOT array_contains(dropped_lines, i)), '\\n')")
-    text = F.when(F.col("dropped_lines").isNull(), F.col("_text")).otherwise(left)
+    # The text is shuffled once, inside its row.
+    rows = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    joined = rows.join(dropped, F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_mark")), "left")
+    left = F.expr("array_join(filter(split(row.text, '\\n'), (x, i) -> NOT array_contains(dropped_lines, i)), '\\n')")
+    text = F.when(F.col("dropped_lines").isNull(), F.col("row")["text"]).otherwise(left)
     return joined.select(*[text.alias(c) if c.lower() == "text" else F.col("row")[c].alias(c) for c in columns],
                          F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"))
 
